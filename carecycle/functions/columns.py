@@ -63,7 +63,7 @@ def money_text(c: str | Column) -> Column:
 def date_text(c: str | Column) -> Column:
     """Valid ``YYYY-MM-DD`` text as a date; other formats and impossible dates NULL."""
     c = col_of(c)
-    return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def failed_to_type(raw: str | Column, typed: str | Column) -> Column:

@@ -359,3 +359,54 @@ encounter_current AS (SELECT * EXCLUDE (rn) FROM enc_ranked WHERE rn = 1),
 encounter_clean AS (
   SELECT * FROM encounter_current WHERE EncounterDate IS NOT NULL AND PatientID IS NOT NULL
 )"""
+
+_SQL_DATE = ("CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+             "THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END")
+_SQL_MONEY = ("CASE WHEN regexp_full_match({c}, '-?[0-9]+([.][0-9]+)?') "
+              "THEN CAST(CAST({c} AS DECIMAL(38,10)) AS DECIMAL(18,2)) END")
+
+
+def _typed_claim_sql() -> str:
+    parts = []
+    for c in CLAIM_COLUMNS:
+        if c in CLAIM_DATES:
+            parts.append(_SQL_DATE.format(c=c) + f" AS {c}")
+        elif c in CLAIM_MONEY:
+            parts.append(_SQL_MONEY.format(c=c) + f" AS {c}")
+        else:
+            parts.append(c)
+    return ",\n    ".join(parts)
+
+
+def _claim_failed_sql() -> str:
+    checks = [f"({c} IS NOT NULL AND {_SQL_DATE.format(c=c)} IS NULL)" for c in CLAIM_DATES]
+    checks += [f"({c} IS NOT NULL AND {_SQL_MONEY.format(c=c)} IS NULL)" for c in CLAIM_MONEY]
+    return " OR ".join(checks)
+
+
+# Claims typed and keyed by the hospital of their path; ``claim_current`` is
+# the latest typed ModifiedDate per key (ties: greatest raw row), and
+# ``claim_clean`` its unquarantined rows.
+CURRENT_CLAIMS_SQL = f"""
+claim_src AS (
+  SELECT *, CASE WHEN contains(source_file, 'hospital1') THEN 'hos-a'
+                 WHEN contains(source_file, 'hospital2') THEN 'hos-b' END AS datasource,
+         {_SQL_DATE.format(c='ModifiedDate')} AS _mod,
+         ({_claim_failed_sql()}) AS _failed
+  FROM claims
+),
+claim_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ClaimID, datasource
+    ORDER BY _mod DESC, {_desc([*CLAIM_COLUMNS, 'source_file'])}) AS rn
+  FROM claim_src
+  WHERE ClaimID IS NOT NULL AND datasource IS NOT NULL AND _mod IS NOT NULL
+),
+claim_current AS (
+  SELECT ClaimID || '-' || datasource AS ClaimKey, ClaimID AS SRC_ClaimID,
+    {_typed_claim_sql()},
+    datasource,
+    (TransactionID IS NULL OR PatientID IS NULL
+     OR ({_SQL_DATE.format(c='ServiceDate')}) IS NULL OR _failed) AS is_quarantined
+  FROM claim_ranked WHERE rn = 1
+),
+claim_clean AS (SELECT * FROM claim_current WHERE NOT is_quarantined)"""

@@ -77,8 +77,12 @@ def current_patients(spark: SparkSession, root: str) -> DataFrame:
 
 def patient_history_of(raw: DataFrame) -> DataFrame:
     hist = history_from_batches(raw, "PatientKey", "_batch", ["ModifiedDate"],
-                                [*PATIENT_RAW, "datasource"], "insertedDate", "modifiedDate")
-    return conform_patients(hist).select(*PATIENT_HISTORY)
+                                [*PATIENT_RAW, "datasource"], "_ins", "_mod", "_cur")
+    # The audit column modifiedDate differs from the source ModifiedDate only
+    # in case, so it is named once the source column is gone.
+    return conform_patients(hist).select(
+        *PATIENT_SILVER, F.col("_ins").alias("insertedDate"), F.col("_mod").alias("modifiedDate"),
+        F.col("_cur").alias("is_current"))
 
 
 # -------------------------------------------------------------- encounters

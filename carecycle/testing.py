@@ -26,7 +26,7 @@ def duckdb_result(root: str, sql: str, tables: list[str] | None = None) -> pd.Da
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None

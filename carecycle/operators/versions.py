@@ -94,3 +94,18 @@ def history_from_batches(df: DataFrame, key: str, batch: str, version: Sequence[
     )
     final = [key, batch, *cols, insert_col, modify_col, current_col]
     return versions.select(*final).unionByName(nulls.select(*final))
+
+
+def current_and_unkeyed(df: DataFrame, key: str, batch: str, version: Sequence[Column | str],
+                        row: Sequence[str]) -> DataFrame:
+    """Current versions of a history without building it.
+
+    The latest ``(version..., row...)`` per key plus each distinct loaded row
+    whose key is NULL, exactly the rows a history marks current. Cheaper than
+    the history itself: no window, and partial aggregation before the shuffle.
+    """
+    loaded = df.where(F.col(batch).isNotNull())
+    cols = [c for c in row if c not in (key, batch)]
+    keyed = latest_per_key(loaded.where(F.col(key).isNotNull()), [key], [*version, batch], cols)
+    nulls = loaded.where(F.col(key).isNull()).select(key, *cols).dropDuplicates()
+    return keyed.select(key, *cols).unionByName(nulls)

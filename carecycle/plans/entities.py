@@ -18,7 +18,7 @@ from carecycle.functions.columns import (
     CLAIM_PATH_TAGS, CLAIM_TAG_TO_SOURCE, date_text, failed_to_type, money, money_text,
     provider_key, source_key, utc_date,
 )
-from carecycle.operators.versions import history_from_batches, latest_per_key
+from carecycle.operators.versions import current_and_unkeyed, history_from_batches, latest_per_key
 from carecycle.sources.tables import read_table
 
 # ---------------------------------------------------------------- patients
@@ -85,6 +85,13 @@ def patient_history_of(raw: DataFrame) -> DataFrame:
         F.col("_cur").alias("is_current"))
 
 
+def current_patient_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Current versions of the patient history, NULL-key rows included."""
+    cur = current_and_unkeyed(patients(spark, root), "PatientKey", "_batch", ["ModifiedDate"],
+                              [*PATIENT_RAW, "datasource"])
+    return conform_patients(cur).select(*PATIENT_SILVER)
+
+
 # -------------------------------------------------------------- encounters
 
 ENCOUNTER_RAW = ["EncounterID", "PatientID", "EncounterDate", "EncounterType", "ProviderID",
@@ -133,6 +140,16 @@ def encounter_history_of(raw: DataFrame) -> DataFrame:
     return conform_encounters(hist).select(*ENCOUNTER_HISTORY)
 
 
+def current_encounter_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Current versions of the encounter history, NULL-key rows included."""
+    keyed = (encounters(spark, root).withColumnRenamed("EncounterID", "SRC_EncounterID")
+             .withColumn("_key", source_key("SRC_EncounterID"))
+             .withColumn("_batch", F.col("ModifiedDate")))
+    row = ["SRC_EncounterID" if c == "EncounterID" else c for c in ENCOUNTER_RAW]
+    cur = current_and_unkeyed(keyed, "_key", "_batch", [], row)
+    return conform_encounters(cur).select(*ENCOUNTER_SILVER)
+
+
 # ------------------------------------------------------------ transactions
 
 TRANSACTION_RAW = ["TransactionID", "EncounterID", "PatientID", "ProviderID", "DeptID",
@@ -210,6 +227,14 @@ def transaction_history_of(raw: DataFrame) -> DataFrame:
     return conform_transactions(hist).select(*TRANSACTION_HISTORY)
 
 
+def current_transaction_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Current versions of the transaction history, NULL-key rows included."""
+    keyed = (transactions(spark, root).withColumn("_key", source_key("SRC_TransactionID"))
+             .withColumn("_batch", F.col("ModifiedDate")))
+    cur = current_and_unkeyed(keyed, "_key", "_batch", [], _TRANSACTION_ROW)
+    return conform_transactions(cur).select(*TRANSACTION_SILVER)
+
+
 # ------------------------------------------------------------------ claims
 
 CLAIM_COLUMNS = ["ClaimID", "TransactionID", "PatientID", "EncounterID", "ProviderID", "DeptID",
@@ -297,6 +322,13 @@ def claim_history_of(raw: DataFrame) -> DataFrame:
     return conform_claims(hist).select(*CLAIM_HISTORY)
 
 
+def current_claim_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Current versions of the claim history, NULL-key rows included."""
+    cur = current_and_unkeyed(claims(spark, root), "ClaimID", "_batch", [],
+                              [*_CLAIM_ROW, "datasource"])
+    return conform_claims(cur).select(*CLAIM_SILVER)
+
+
 # ------------------------------------------------------ reference tables
 
 def clean_providers(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ import decimal
 import math
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 
 
@@ -40,8 +41,8 @@ def _norm(v):
         return ("t", v.isoformat())
     if hasattr(v, "isoformat"):
         return ("t", pd.Timestamp(v).isoformat())
-    if isinstance(v, (bool,)):
-        return ("b", v)
+    if isinstance(v, (bool, np.bool_)):
+        return ("b", bool(v))
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, int) and not isinstance(v, bool):

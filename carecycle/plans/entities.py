@@ -48,7 +48,12 @@ def raw_patients(hosa: DataFrame, hosb: DataFrame) -> DataFrame:
     a = hosa.select(*PATIENT_RAW).withColumn("datasource", F.lit("hos-a"))
     b = hosb.select(*[F.col(c).alias(HOSB_PATIENT_RENAMES.get(c, c)) for c in hosb.columns])
     b = b.select(*PATIENT_RAW).withColumn("datasource", F.lit("hos-b"))
-    return (a.unionByName(b)
+    return raw_patients_common(a.unionByName(b))
+
+
+def raw_patients_common(rows: DataFrame) -> DataFrame:
+    """Patient rows already under the common names, with the key and batch day."""
+    return (rows.select(*PATIENT_RAW, "datasource")
             .withColumn("PatientKey", source_key("PatientID"))
             .withColumn("_batch", utc_date("ModifiedDate")))
 

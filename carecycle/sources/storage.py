@@ -76,6 +76,38 @@ class TableStore:
         latest = self.latest_version(layer, name)
         return self.spark.read.parquet(latest) if latest else None
 
+    # -- versions labelled by a streaming micro-batch -----------------------
+    def batch_versions(self, layer: str, name: str) -> dict[int, str]:
+        """Committed versions written for micro-batches, by batch id."""
+        out = {}
+        for v in self._committed(self.path(layer, name), "v="):
+            label = v.split("=", 1)[1]
+            if label.startswith("batch-"):
+                out[int(label.split("-")[1])] = f"{self.path(layer, name)}/{v}"
+        return out
+
+    def publish_for_batch(self, df: DataFrame, layer: str, name: str, batch_id: int) -> None:
+        """Write the table version produced by micro-batch ``batch_id``.
+
+        A replayed batch whose version already committed is skipped, so a
+        restart after a failure applies every batch exactly once.
+        """
+        if batch_id in self.batch_versions(layer, name):
+            return
+        target = f"{self.path(layer, name)}/v=batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(target)
+
+    def read_before_batch(self, layer: str, name: str, batch_id: int) -> DataFrame | None:
+        """The table as it stood before micro-batch ``batch_id`` (None if empty)."""
+        earlier = [b for b in self.batch_versions(layer, name) if b < batch_id]
+        if not earlier:
+            return None
+        return self.spark.read.parquet(self.batch_versions(layer, name)[max(earlier)])
+
+    def read_latest_batch(self, layer: str, name: str) -> DataFrame | None:
+        versions = self.batch_versions(layer, name)
+        return self.spark.read.parquet(versions[max(versions)]) if versions else None
+
     # -- append-only tables ------------------------------------------------
     def append(self, df: DataFrame, layer: str, name: str) -> None:
         df.write.mode("errorifexists").parquet(f"{self.path(layer, name)}/part={_stamp()}")

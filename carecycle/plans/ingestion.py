@@ -87,14 +87,16 @@ EMR_INGEST_RUN_SQL = f"""
 WITH {_SOURCE_ROWS_SQL},
 wm AS (SELECT data_source, tablename, CAST(max(loaddate) AS DATE) AS d FROM load_logs
        WHERE loaddate IS NOT NULL GROUP BY ALL),
-e AS (SELECT c.*, coalesce(w.d, DATE '1900-01-01') AS since FROM load_config c
+e AS (SELECT c.*, coalesce(w.d, DATE '1900-01-01') AS since
+      FROM (SELECT DISTINCT * FROM load_config) c
       LEFT JOIN wm w ON w.data_source = c.datasource AND w.tablename = c.tablename
       WHERE c.is_active = 1)
 {_RUN_SQL}"""
 
 EMR_FULL_RELOAD_SQL = f"""
 WITH {_SOURCE_ROWS_SQL},
-e AS (SELECT *, DATE '1900-01-01' AS since FROM load_config WHERE is_active = 1)
+e AS (SELECT *, DATE '1900-01-01' AS since FROM (SELECT DISTINCT * FROM load_config)
+      WHERE is_active = 1)
 {_RUN_SQL}"""
 
 CLAIMS_LANDING_TO_BRONZE_SQL = """

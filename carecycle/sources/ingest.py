@@ -68,11 +68,15 @@ class LoadEntry:
 
 
 def active_loads(config: DataFrame) -> list[LoadEntry]:
-    """Active entries of the load configuration (a small table, collected)."""
+    """Active entries of the load configuration (a small table, collected).
+
+    An entry listed twice is loaded once.
+    """
     rows = (config.where(F.col("is_active") == 1)
             .select("database", "datasource", "tablename", "loadtype", "watermark",
-                    "targetpath").collect())
-    return [LoadEntry(**r.asDict()) for r in rows]
+                    "targetpath").distinct().collect())
+    return sorted({LoadEntry(**r.asDict()) for r in rows},
+                  key=lambda e: (e.datasource, e.tablename))
 
 
 def last_watermarks(audit: DataFrame) -> dict[tuple[str, str], date]:

@@ -109,3 +109,24 @@ def current_and_unkeyed(df: DataFrame, key: str, batch: str, version: Sequence[C
     keyed = latest_per_key(loaded.where(F.col(key).isNotNull()), [key], [*version, batch], cols)
     nulls = loaded.where(F.col(key).isNull()).select(key, *cols).dropDuplicates()
     return keyed.select(key, *cols).unionByName(nulls)
+
+
+def merge_history(history: DataFrame, history_rows: DataFrame, new_rows: DataFrame, key: str,
+                  batch: str, build) -> DataFrame:
+    """Merge new source rows into a daily-batch history, late rows included.
+
+    ``history_rows`` is the history turned back into the source rows its
+    versions were picked from, ``new_rows`` the new source rows (both with the
+    ``key`` and ``batch`` columns), and ``build`` turns source rows into
+    history rows. Only keys present in the new rows are rebuilt; since every
+    version keeps the row that won its day, rebuilding from those rows plus
+    the new ones equals rebuilding from every row ever seen, and merging rows
+    already merged changes nothing.
+    """
+    touched = (new_rows.where(F.col(key).isNotNull() & F.col(batch).isNotNull())
+               .select(key).distinct())
+    rebuilt = build(history_rows.join(touched, key, "left_semi").unionByName(new_rows))
+    kept = history.where(F.col(key).isNotNull()).join(touched, key, "left_anti")
+    nulls = (history.where(F.col(key).isNull())
+             .unionByName(rebuilt.where(F.col(key).isNull())).dropDuplicates())
+    return kept.unionByName(rebuilt.where(F.col(key).isNotNull())).unionByName(nulls)

@@ -18,7 +18,9 @@ from carecycle.functions.columns import (
     CLAIM_PATH_TAGS, CLAIM_TAG_TO_SOURCE, date_text, failed_to_type, money, money_text,
     provider_key, source_key, utc_date,
 )
-from carecycle.operators.versions import current_and_unkeyed, history_from_batches, latest_per_key
+from carecycle.operators.versions import (
+    current_and_unkeyed, history_from_batches, latest_per_key, merge_history,
+)
 from carecycle.sources.tables import read_table
 
 # ---------------------------------------------------------------- patients
@@ -97,6 +99,21 @@ def current_patient_versions(spark: SparkSession, root: str) -> DataFrame:
     return conform_patients(cur).select(*PATIENT_SILVER)
 
 
+def patient_rows_of_history(history: DataFrame) -> DataFrame:
+    """The source rows a patient history's versions were picked from."""
+    rows = (history.withColumn("PatientID", F.col("SRC_PatientID"))
+            .withColumn("ModifiedDate", F.col("SRC_ModifiedDate")))
+    return raw_patients_common(rows)
+
+
+def merge_patient_history(history: DataFrame | None, raw: DataFrame) -> DataFrame:
+    """Merge keyed patient source rows (``raw_patients`` form) into a history."""
+    if history is None:
+        return patient_history_of(raw)
+    return merge_history(history, patient_rows_of_history(history), raw, "PatientKey",
+                         "_batch", patient_history_of).select(*PATIENT_HISTORY)
+
+
 # -------------------------------------------------------------- encounters
 
 ENCOUNTER_RAW = ["EncounterID", "PatientID", "EncounterDate", "EncounterType", "ProviderID",
@@ -155,6 +172,26 @@ def current_encounter_versions(spark: SparkSession, root: str) -> DataFrame:
     return conform_encounters(cur).select(*ENCOUNTER_SILVER)
 
 
+def merge_encounter_history(history: DataFrame | None, raw: DataFrame) -> DataFrame:
+    """Merge raw encounter rows into an encounter history."""
+    if history is None:
+        return encounter_history_of(raw)
+    back = (history.withColumn("EncounterID", F.col("SRC_EncounterID"))
+            .withColumn("InsertedDate", F.col("SRC_InsertedDate"))
+            .withColumn("ModifiedDate", F.col("SRC_ModifiedDate")).select(*ENCOUNTER_RAW))
+    keyed = history.withColumnRenamed("EncounterID", "_key")
+
+    def with_key(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_key", source_key("EncounterID")).withColumn(
+            "_batch", F.col("ModifiedDate"))
+
+    merged = merge_history(keyed, with_key(back), with_key(raw.select(*ENCOUNTER_RAW)), "_key",
+                           "_batch", lambda rows: encounter_history_of(
+                               rows.select(*ENCOUNTER_RAW)).withColumnRenamed("EncounterID",
+                                                                              "_key"))
+    return merged.withColumnRenamed("_key", "EncounterID").select(*ENCOUNTER_HISTORY)
+
+
 # ------------------------------------------------------------ transactions
 
 TRANSACTION_RAW = ["TransactionID", "EncounterID", "PatientID", "ProviderID", "DeptID",
@@ -240,6 +277,27 @@ def current_transaction_versions(spark: SparkSession, root: str) -> DataFrame:
     return conform_transactions(cur).select(*TRANSACTION_SILVER)
 
 
+def merge_transaction_history(history: DataFrame | None, raw: DataFrame) -> DataFrame:
+    """Merge raw charge lines (``transactions`` form) into a transaction history."""
+    if history is None:
+        return transaction_history_of(raw)
+    back = (history.withColumn("Amount", F.col("Amount").cast("double"))
+            .withColumn("PaidAmount", F.col("PaidAmount").cast("double"))
+            .withColumn("InsertDate", F.col("SRC_InsertDate"))
+            .withColumn("ModifiedDate", F.col("SRC_ModifiedDate")).select(*_TRANSACTION_ROW))
+    keyed = history.withColumnRenamed("TransactionID", "_key")
+
+    def with_key(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_key", source_key("SRC_TransactionID")).withColumn(
+            "_batch", F.col("ModifiedDate"))
+
+    merged = merge_history(keyed, with_key(back), with_key(raw.select(*_TRANSACTION_ROW)),
+                           "_key", "_batch", lambda rows: transaction_history_of(
+                               rows.select(*_TRANSACTION_ROW)).withColumnRenamed(
+                                   "TransactionID", "_key"))
+    return merged.withColumnRenamed("_key", "TransactionID").select(*TRANSACTION_HISTORY)
+
+
 # ------------------------------------------------------------------ claims
 
 CLAIM_COLUMNS = ["ClaimID", "TransactionID", "PatientID", "EncounterID", "ProviderID", "DeptID",
@@ -282,6 +340,19 @@ def raw_claims(landed: DataFrame, path_col: str = "source_file") -> DataFrame:
             .withColumn("_batch", date_text("ModifiedDate")))
 
 
+def raw_claims_from_bronze(bronze: DataFrame, tag_col: str = "datasource") -> DataFrame:
+    """Bronze claim rows (tagged ``hosa``/``hosb``) in the keyed ``raw_claims`` form.
+
+    Bronze keeps the tag, not the landing path; the tag stands in for the path
+    where rows are ordered.
+    """
+    return (bronze.select(*CLAIM_COLUMNS, F.col(tag_col).alias("source_file"))
+            .withColumnRenamed("ClaimID", "SRC_ClaimID")
+            .withColumn("datasource", claim_source(F.col("source_file")))
+            .withColumn("ClaimID", source_key("SRC_ClaimID"))
+            .withColumn("_batch", date_text("ModifiedDate")))
+
+
 def conform_claims(df: DataFrame) -> DataFrame:
     """Claim strings typed: ``YYYY-MM-DD`` dates and plain decimal money.
 

@@ -198,3 +198,100 @@ SELECT a.k AS hosa_patient_key, b.k AS hosb_patient_key, a.SSN, a.DOB,
 FROM g a JOIN g b ON a.SSN = b.SSN AND a.DOB = b.DOB
 WHERE a.datasource = 'hos-a' AND b.datasource = 'hos-b'
 """
+
+
+# ------------------------------------------------------ probabilistic linkage
+
+# Agreement and disagreement weights (log-likelihood ratios, base 2) of each
+# compared field, and the prior log-odds of a match among candidate pairs.
+LINK_WEIGHTS = {
+    "ssn": (8.0, -6.0),
+    "dob": (4.0, -6.0),
+    "last_name": (4.0, -3.0),
+    "first_name": (3.0, -2.0),
+    "phone": (4.0, -1.0),
+    "gender": (0.5, -0.5),
+}
+LINK_PRIOR = -6.0
+NAME_SIMILARITY = 0.8
+
+
+def _link_fields(pats: DataFrame) -> DataFrame:
+    """Normalised comparison fields: folded names, digits of SSN and phone, gender initial."""
+    def digits(c: str) -> Column:
+        return F.nullif(F.regexp_replace(F.col(c), r"[^0-9]", ""), F.lit(""))
+
+    return pats.select(
+        "PatientKey", "datasource", "DOB",
+        F.nullif(_fold(F.col("FirstName")), F.lit("")).alias("first"),
+        F.nullif(_fold(F.col("LastName")), F.lit("")).alias("last"),
+        digits("SSN").alias("ssn"), digits("PhoneNumber").alias("phone"),
+        F.upper(F.substring(_fold(F.col("Gender")), 1, 1)).alias("gender"))
+
+
+def _similarity(a: Column, b: Column) -> Column:
+    """1 - edit distance / longer length, in [0, 1]; NULL if either is NULL."""
+    longest = F.greatest(F.length(a), F.length(b))
+    return F.when(longest > 0, 1 - F.levenshtein(a, b) / longest)
+
+
+def candidate_pairs(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Cross-hospital pairs sharing a blocking key; each pair once.
+
+    Blocks: birth date with the sound of the last name; SSN; phone with birth
+    year. Pairs are formed only inside blocks, by equi-joins.
+    """
+    def keys(df: DataFrame) -> DataFrame:
+        blocks = F.array(
+            F.when(F.col("DOB").isNotNull() & F.col("last").isNotNull(),
+                   F.concat_ws("|", F.lit("d"), F.col("DOB").cast("string"),
+                               F.soundex("last"))),
+            F.when(F.col("ssn").isNotNull(), F.concat(F.lit("s|"), F.col("ssn"))),
+            F.when(F.col("phone").isNotNull() & F.col("DOB").isNotNull(),
+                   F.concat_ws("|", F.lit("p"), F.col("phone"), F.year("DOB").cast("string"))))
+        return df.select("PatientKey", F.explode(F.array_compact(blocks)).alias("block"))
+
+    ka = keys(a).withColumnRenamed("PatientKey", "hosa_patient_key")
+    kb = keys(b).withColumnRenamed("PatientKey", "hosb_patient_key")
+    return ka.join(kb, "block").select("hosa_patient_key", "hosb_patient_key").distinct()
+
+
+def probabilistic_patient_linkage(spark: SparkSession, root: str,
+                                  threshold: float = 0.5) -> DataFrame:
+    """Scored links between hospital A and hospital B patient records.
+
+    Each candidate pair gets the sum of per-field agreement weights (SSN, birth
+    date, fuzzy last and first name, phone, gender; a missing field adds
+    nothing) on top of a prior, turned into a match probability. Pairs at or
+    above ``threshold`` are links; all scored candidates are returned.
+    """
+    fields = _link_fields(published_patients(spark, root))
+    a = fields.where(F.col("datasource") == "hos-a")
+    b = fields.where(F.col("datasource") == "hos-b")
+    pairs = candidate_pairs(a, b)
+    pa = a.select(*[F.col(c).alias(f"a_{c}") for c in a.columns])
+    pb = b.select(*[F.col(c).alias(f"b_{c}") for c in b.columns])
+    joined = (pairs.join(pa, pairs["hosa_patient_key"] == pa["a_PatientKey"])
+              .join(pb, pairs["hosb_patient_key"] == pb["b_PatientKey"]))
+
+    def weight(field: str, agree: Column) -> Column:
+        yes, no = LINK_WEIGHTS[field]
+        return F.when(agree, F.lit(yes)).when(~agree, F.lit(no)).otherwise(F.lit(0.0))
+
+    last_sim = _similarity(F.col("a_last"), F.col("b_last"))
+    first_sim = _similarity(F.col("a_first"), F.col("b_first"))
+    score = (weight("ssn", F.col("a_ssn") == F.col("b_ssn"))
+             + weight("dob", F.col("a_DOB") == F.col("b_DOB"))
+             + weight("last_name", last_sim >= NAME_SIMILARITY)
+             + weight("first_name", first_sim >= NAME_SIMILARITY)
+             + weight("phone", F.col("a_phone") == F.col("b_phone"))
+             + weight("gender", F.col("a_gender") == F.col("b_gender"))
+             + F.lit(LINK_PRIOR))
+    prob = 1 / (1 + F.pow(F.lit(2.0), -score))
+    return joined.select(
+        "hosa_patient_key", "hosb_patient_key",
+        score.alias("match_weight"), prob.alias("match_probability"),
+        (prob >= threshold).alias("is_match"),
+        (F.col("a_ssn") == F.col("b_ssn")).alias("ssn_agrees"),
+        (F.col("a_DOB") == F.col("b_DOB")).alias("dob_agrees"),
+        last_sim.alias("last_name_similarity"), first_sim.alias("first_name_similarity"))

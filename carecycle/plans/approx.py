@@ -65,7 +65,8 @@ def sampled_claim_audit(spark: SparkSession, root: str, fraction: float = 0.01,
     """
     claims = E.clean_current_claims(spark, root).select(
         "ClaimID", "datasource", "PayorType", "ClaimAmount")
-    u = (F.xxhash64(F.lit(seed), F.col("ClaimID")) & F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
+    bits = F.xxhash64(F.lit(seed), F.col("ClaimID")).bitwiseAND(F.lit((1 << 53) - 1))
+    u = bits / F.lit(float(1 << 53))
     scored = claims.withColumn("_u", u)
     chosen = scored.where(F.col("_u") < fraction)
     first = (scored.groupBy("datasource", "PayorType")

@@ -1,10 +1,10 @@
 """Landing zone to bronze: monthly claim files and the procedure-code list.
 
-Landed files are CSV with a header. They are read as all-string rows bound to
-columns by header name (``enforceSchema=False``), so a file with reordered
-columns is read correctly and a file whose header does not match fails the
-load instead of silently shifting values. Each row keeps the path it came
-from, which names its hospital.
+Landed files are CSV with a header. They are read as all-string rows whose
+header is checked against the expected column names (``enforceSchema=False``):
+a file whose header differs, reordered columns included, fails the load
+instead of silently shifting values into the wrong columns. Each row keeps
+the path it came from, which names its hospital.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ def scan_landing_csv(spark: SparkSession, paths: str | list[str], columns: list[
                      path_col: str = "source_file") -> DataFrame:
     """Every matching CSV file as string columns bound by header name, plus its path.
 
-    Empty fields read as NULL. A file whose header names differ from
-    ``columns`` fails the read.
+    Empty fields read as NULL. A file whose header differs from ``columns``
+    (names or order) fails the read.
     """
     schema = StructType([StructField(c, StringType()) for c in columns])
     df = (spark.read.option("header", True).option("enforceSchema", False)

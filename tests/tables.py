@@ -17,14 +17,18 @@ def write_tables(spark, folder, tables: dict[str, list[dict]]) -> str:
     return str(folder)
 
 
-def txn(tid, amount, service, paid=None, paid_date=None, source="hos-a", modified=None,
+_SAME = object()
+
+
+def txn(tid, amount, service, paid=None, paid_date=None, source="hos-a", modified=_SAME,
         **extra) -> dict:
     """A clean charge line (made-up IDs)."""
     row = {"TransactionID": tid, "EncounterID": f"E{tid}", "PatientID": "P1",
            "ProviderID": "PROV0001", "DeptID": "DEPT001", "ServiceDate": service,
            "VisitDate": service, "PaidDate": paid_date, "Amount": amount, "PaidAmount": paid,
            "AmountType": "Charge", "LineOfBusiness": "Commercial",
-           "InsertDate": service, "ModifiedDate": modified or service, "datasource": source}
+           "InsertDate": service, "ModifiedDate": service if modified is _SAME else modified,
+           "datasource": source}
     row.update(extra)
     return row
 

@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 
 from carecycle.functions.columns import MONEY, as_date, ts_lit
 from carecycle.operators.merge import upsert_codes
+from carecycle.operators.rows import preview
 from carecycle.operators.versions import latest_per_key
 from carecycle.plans import entities as E
 from carecycle.plans.gold import build_dim_providers
@@ -355,7 +356,7 @@ def gold_dim_npi(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS,
 
 def registry_preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The ``n`` registry rows with the smallest NPI, a top-k on the executors."""
-    return dim_npi(spark, root).orderBy("npi_id").limit(n)
+    return preview(dim_npi(spark, root), n, ["npi_id"])
 
 
 def npi_provider_validation(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ from carecycle.functions.columns import (
     CLAIM_PATH_TAGS, CLAIM_TAG_TO_SOURCE, date_text, failed_to_type, money, money_text,
     provider_key, source_key, utc_date,
 )
+from carecycle.operators.rows import rename_columns
 from carecycle.operators.versions import (
     current_and_unkeyed, history_from_batches, latest_per_key, merge_history,
 )
@@ -47,23 +48,22 @@ def patient_quarantine() -> Column:
 
 def raw_patients(hosa: DataFrame, hosb: DataFrame) -> DataFrame:
     """Both hospitals' patient rows under the common names, with the key and batch."""
-    a = hosa.select(*PATIENT_RAW).withColumn("datasource", F.lit("hos-a"))
-    b = hosb.select(*[F.col(c).alias(HOSB_PATIENT_RENAMES.get(c, c)) for c in hosb.columns])
-    b = b.select(*PATIENT_RAW).withColumn("datasource", F.lit("hos-b"))
+    a = hosa.select(*PATIENT_RAW, F.lit("hos-a").alias("datasource"))
+    b = rename_columns(hosb, HOSB_PATIENT_RENAMES).select(*PATIENT_RAW, F.lit("hos-b")
+                                                          .alias("datasource"))
     return raw_patients_common(a.unionByName(b))
 
 
 def raw_patients_common(rows: DataFrame) -> DataFrame:
     """Patient rows already under the common names, with the key and batch day."""
-    return (rows.select(*PATIENT_RAW, "datasource")
-            .withColumn("PatientKey", source_key("PatientID"))
-            .withColumn("_batch", utc_date("ModifiedDate")))
+    return rows.select(*PATIENT_RAW, "datasource", source_key("PatientID").alias("PatientKey"),
+                       utc_date("ModifiedDate").alias("_batch"))
 
 
 def conform_patients(df: DataFrame) -> DataFrame:
-    return (df.withColumn("SRC_PatientID", F.col("PatientID"))
-            .withColumn("SRC_ModifiedDate", F.col("ModifiedDate"))
-            .withColumn("is_quarantined", patient_quarantine()))
+    return df.withColumns({"SRC_PatientID": F.col("PatientID"),
+                           "SRC_ModifiedDate": F.col("ModifiedDate"),
+                           "is_quarantined": patient_quarantine()})
 
 
 def patients(spark: SparkSession, root: str) -> DataFrame:
@@ -128,10 +128,10 @@ def conform_encounters(df: DataFrame) -> DataFrame:
     """Keyed encounters; expects the raw ID in ``SRC_EncounterID``."""
     rule = (F.col("SRC_EncounterID").isNull() | F.col("EncounterDate").isNull()
             | F.col("PatientID").isNull())
-    return (df.withColumn("EncounterID", source_key("SRC_EncounterID"))
-            .withColumn("SRC_InsertedDate", F.col("InsertedDate"))
-            .withColumn("SRC_ModifiedDate", F.col("ModifiedDate"))
-            .withColumn("is_quarantined", F.coalesce(rule, F.lit(False))))
+    return df.withColumns({"EncounterID": source_key("SRC_EncounterID"),
+                           "SRC_InsertedDate": F.col("InsertedDate"),
+                           "SRC_ModifiedDate": F.col("ModifiedDate"),
+                           "is_quarantined": F.coalesce(rule, F.lit(False))})
 
 
 def encounters(spark: SparkSession, root: str) -> DataFrame:
@@ -217,12 +217,11 @@ def transaction_quarantine() -> Column:
 
 def conform_transactions(df: DataFrame) -> DataFrame:
     """Keyed charge lines, money as decimal(18,2); expects ``SRC_TransactionID``."""
-    return (df.withColumn("TransactionID", source_key("SRC_TransactionID"))
-            .withColumn("Amount", money("Amount"))
-            .withColumn("PaidAmount", money("PaidAmount"))
-            .withColumn("SRC_InsertDate", F.col("InsertDate"))
-            .withColumn("SRC_ModifiedDate", F.col("ModifiedDate"))
-            .withColumn("is_quarantined", transaction_quarantine()))
+    return df.withColumns({"TransactionID": source_key("SRC_TransactionID"),
+                           "Amount": money("Amount"), "PaidAmount": money("PaidAmount"),
+                           "SRC_InsertDate": F.col("InsertDate"),
+                           "SRC_ModifiedDate": F.col("ModifiedDate"),
+                           "is_quarantined": transaction_quarantine()})
 
 
 def transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -256,9 +255,9 @@ def fact_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def with_fact_keys(df: DataFrame) -> DataFrame:
     """Derived foreign keys of the fact: patient, provider and department."""
-    return (df.withColumn("FK_PatientID", source_key("PatientID"))
-            .withColumn("FK_ProviderID", provider_key("ProviderID"))
-            .withColumn("FK_DeptID", source_key("DeptID")))
+    return df.withColumns({"FK_PatientID": source_key("PatientID"),
+                           "FK_ProviderID": provider_key("ProviderID"),
+                           "FK_DeptID": source_key("DeptID")})
 
 
 def transaction_history_of(raw: DataFrame) -> DataFrame:
@@ -333,11 +332,12 @@ def claim_source(tag: Column) -> Column:
 
 def raw_claims(landed: DataFrame, path_col: str = "source_file") -> DataFrame:
     """Landed claim strings with hospital, key and batch (the typed modification date)."""
-    return (landed.select(*CLAIM_COLUMNS, F.col(path_col).alias("source_file"))
-            .withColumnRenamed("ClaimID", "SRC_ClaimID")
-            .withColumn("datasource", claim_source(path_tag(F.col("source_file"))))
-            .withColumn("ClaimID", source_key("SRC_ClaimID"))
-            .withColumn("_batch", date_text("ModifiedDate")))
+    source = claim_source(path_tag(F.col(path_col)))
+    return landed.select(
+        F.col("ClaimID").alias("SRC_ClaimID"), *CLAIM_COLUMNS[1:],
+        F.col(path_col).alias("source_file"), source.alias("datasource"),
+        source_key(F.col("ClaimID"), source).alias("ClaimID"),
+        date_text("ModifiedDate").alias("_batch"))
 
 
 def raw_claims_from_bronze(bronze: DataFrame, tag_col: str = "datasource") -> DataFrame:
@@ -346,11 +346,12 @@ def raw_claims_from_bronze(bronze: DataFrame, tag_col: str = "datasource") -> Da
     Bronze keeps the tag, not the landing path; the tag stands in for the path
     where rows are ordered.
     """
-    return (bronze.select(*CLAIM_COLUMNS, F.col(tag_col).alias("source_file"))
-            .withColumnRenamed("ClaimID", "SRC_ClaimID")
-            .withColumn("datasource", claim_source(F.col("source_file")))
-            .withColumn("ClaimID", source_key("SRC_ClaimID"))
-            .withColumn("_batch", date_text("ModifiedDate")))
+    source = claim_source(F.col(tag_col))
+    return bronze.select(
+        F.col("ClaimID").alias("SRC_ClaimID"), *CLAIM_COLUMNS[1:],
+        F.col(tag_col).alias("source_file"), source.alias("datasource"),
+        source_key(F.col("ClaimID"), source).alias("ClaimID"),
+        date_text("ModifiedDate").alias("_batch"))
 
 
 def conform_claims(df: DataFrame) -> DataFrame:
@@ -367,10 +368,9 @@ def conform_claims(df: DataFrame) -> DataFrame:
         failed = f if failed is None else failed | f
     rule = (F.col("ClaimID").isNull() | F.col("TransactionID").isNull()
             | F.col("PatientID").isNull() | typed["ServiceDate"].isNull() | failed)
-    out = df.withColumn("is_quarantined", F.coalesce(rule, F.lit(False)))
-    out = out.withColumns(typed)
-    return (out.withColumn("SRC_InsertDate", F.col("InsertDate"))
-            .withColumn("SRC_ModifiedDate", F.col("ModifiedDate")))
+    return df.withColumns({"is_quarantined": F.coalesce(rule, F.lit(False)), **typed,
+                           "SRC_InsertDate": typed["InsertDate"],
+                           "SRC_ModifiedDate": typed["ModifiedDate"]})
 
 
 def claims(spark: SparkSession, root: str) -> DataFrame:

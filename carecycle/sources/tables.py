@@ -19,10 +19,51 @@ RAW_TABLES = [
 ]
 
 
+# Declared schemas of the raw tables. Reads use them instead of inferring the
+# schema from file footers on the driver, and a file whose columns do not fit
+# fails the read instead of silently changing types downstream.
+RAW_SCHEMAS = {
+    "departments": "DeptID STRING, Name STRING, datasource STRING",
+    "providers": "ProviderID STRING, FirstName STRING, LastName STRING, Specialization STRING, "
+                 "DeptID STRING, NPI BIGINT, datasource STRING",
+    "patients_hosa": "PatientID STRING, FirstName STRING, LastName STRING, MiddleName STRING, "
+                     "SSN STRING, PhoneNumber STRING, Gender STRING, DOB DATE, Address STRING, "
+                     "ModifiedDate TIMESTAMP",
+    "patients_hosb": "ID STRING, F_Name STRING, L_Name STRING, M_Name STRING, SSN STRING, "
+                     "PhoneNumber STRING, Gender STRING, DOB DATE, Address STRING, "
+                     "Updated_Date TIMESTAMP",
+    "encounters": "EncounterID STRING, PatientID STRING, EncounterDate DATE, "
+                  "EncounterType STRING, ProviderID STRING, DepartmentID STRING, "
+                  "ProcedureCode INT, InsertedDate DATE, ModifiedDate DATE, datasource STRING",
+    "billing_transactions": "TransactionID STRING, EncounterID STRING, PatientID STRING, "
+                            "ProviderID STRING, DeptID STRING, VisitDate DATE, "
+                            "ServiceDate DATE, PaidDate DATE, VisitType STRING, Amount DOUBLE, "
+                            "AmountType STRING, PaidAmount DOUBLE, ClaimID STRING, "
+                            "PayorID STRING, ProcedureCode INT, ICDCode STRING, "
+                            "LineOfBusiness STRING, MedicaidID STRING, MedicareID STRING, "
+                            "InsertDate DATE, ModifiedDate DATE, datasource STRING",
+    "claims": "ClaimID STRING, TransactionID STRING, PatientID STRING, EncounterID STRING, "
+              "ProviderID STRING, DeptID STRING, ServiceDate STRING, ClaimDate STRING, "
+              "PayorID STRING, ClaimAmount STRING, PaidAmount STRING, ClaimStatus STRING, "
+              "PayorType STRING, Deductible STRING, Coinsurance STRING, Copay STRING, "
+              "InsertDate STRING, ModifiedDate STRING, source_file STRING",
+    "cpt_codes": "cpt_codes STRING, procedure_code_descriptions STRING, "
+                 "procedure_code_category STRING, code_status STRING",
+    "icd_responses": "url STRING, status INT, fetched_at TIMESTAMP, body STRING",
+    "npi_responses": "url STRING, status INT, fetched_at TIMESTAMP, body STRING",
+    "load_config": "database STRING, datasource STRING, tablename STRING, loadtype STRING, "
+                   "watermark STRING, is_active INT, targetpath STRING",
+    "load_logs": "data_source STRING, tablename STRING, numberofrowscopied BIGINT, "
+                 "watermarkcolumnname STRING, loaddate TIMESTAMP",
+}
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One raw table of the data folder ``root``."""
-    return spark.read.parquet(table_path(root, name))
+    """One raw table of the data folder ``root``, read with its declared schema."""
+    schema = RAW_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(table_path(root, name))

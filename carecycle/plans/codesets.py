@@ -42,6 +42,8 @@ ICD_NODE_SCHEMA = StructType([
 ])
 # A registry result keeps ``basic`` as a map so that a missing key (not in the
 # map) and an explicit JSON null (in the map, NULL value) stay distinguishable.
+ICD_EXTRACT_SCHEMA = ("icd_code STRING, icd_code_type STRING, code_description STRING, "
+                      "inserted_date DATE, updated_date DATE, is_current_flag BOOLEAN")
 NPI_PAGE_SCHEMA = StructType([
     StructField("results", ArrayType(StructType([
         StructField("number", StringType()),
@@ -96,6 +98,9 @@ def icd_paths(spark: SparkSession, nodes: DataFrame) -> DataFrame:
           FROM walk w JOIN {e} e ON e.parent_url = w.node_url
         )
         SELECT root_url, node_url, parent_url, CAST(depth AS INT) AS depth FROM walk""")
+    # The query has captured both views' plans; the names are no longer needed.
+    spark.catalog.dropTempView(e)
+    spark.catalog.dropTempView(r)
     return paths
 
 
@@ -123,18 +128,22 @@ def unreachable_children(spark: SparkSession, responses: DataFrame, nodes: DataF
                          (F.col("_ok").isNotNull() & ~F.col("_ok")).alias("failed"))
 
 
+class IncompleteHierarchy(RuntimeError):
+    """A reached child URL has only failed fetches, so the extract would be incomplete."""
+
+
 def build_icd_extract(spark: SparkSession, responses: DataFrame,
                       run_date=DEFAULT_RUN_DATE) -> tuple[DataFrame, DataFrame]:
     """Leaf-code rows reached from the roots, and the listed child URLs never fetched.
 
-    Raises if a reached child URL has only failed responses: the load would
-    be incomplete. Leaves are nodes with no child list, a code and a title.
+    Raises ``IncompleteHierarchy`` if a reached child URL has only failed
+    responses. Leaves are nodes with no child list, a code and a title.
     """
     nodes = icd_nodes(responses)
     paths = icd_paths(spark, nodes)
     children = unreachable_children(spark, responses, nodes, paths)
     if children.where("failed").limit(1).count() > 0:
-        raise RuntimeError("diagnosis hierarchy has reachable URLs whose fetches all failed")
+        raise IncompleteHierarchy("reachable diagnosis-code URLs whose fetches all failed")
     day = F.lit(as_date(run_date))
     leaves = (paths.join(nodes.withColumnRenamed("url", "node_url"), "node_url")
               .where(F.col("child").isNull() & F.col("code").isNotNull() & F.col("has_title")))
@@ -151,10 +160,16 @@ def icd_code_extract(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE,
     """Walk the landed hierarchy and append one bronze row per reached leaf code.
 
     Child URLs that were listed but never fetched are written beside it
-    (``bronze/icd_skipped_urls``) for the next fetch.
+    (``bronze/icd_skipped_urls``) for the next fetch. An incomplete hierarchy
+    (a reached URL whose fetches all failed) fails the load: nothing is
+    appended and the result has no rows.
     """
     store = store or TableStore(spark, new_run_dir(spark, "icd_code_extract"))
-    rows, skipped = build_icd_extract(spark, read_table(spark, root, "icd_responses"), run_date)
+    try:
+        rows, skipped = build_icd_extract(spark, read_table(spark, root, "icd_responses"),
+                                          run_date)
+    except IncompleteHierarchy:
+        return spark.createDataFrame([], ICD_EXTRACT_SCHEMA)
     store.append(rows, "bronze", "icd_codes")
     store.publish(skipped, "bronze", "icd_skipped_urls")
     return store.read_appended("bronze", "icd_codes")

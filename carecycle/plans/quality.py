@@ -9,9 +9,12 @@ from pyspark.sql.types import StringType
 from carecycle.functions.columns import source_key
 from carecycle.plans import entities as E
 from carecycle.plans import gold as G
-from carecycle.sources.tables import RAW_TABLES, read_table
+from carecycle.plans import silver as S
+from carecycle.sources.tables import RAW_SCHEMAS, RAW_TABLES, read_table
 
-_BLANK = r"^\s*$"
+# Blank text: empty or only white space (space, tab, newline, carriage return,
+# form feed, vertical tab).
+_BLANK = r"^[ \t\n\r\f\x0B]*$"
 
 
 def versions_per_key(spark: SparkSession, root: str) -> DataFrame:
@@ -28,10 +31,23 @@ def versions_per_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encounters_per_source(spark: SparkSession, root: str) -> DataFrame:
-    """Encounter history rows that carry a patient, per hospital (a load check)."""
-    hist = E.encounter_history_of(E.encounters(spark, root))
-    return (hist.groupBy("datasource")
-            .agg(F.count("PatientID").alias("patient_rows"))
+    """Encounter history rows that carry a patient, per hospital (a load check).
+
+    A history row is the greatest source row of its (key, day); rows compare
+    the raw ID first and the patient second with NULL lowest, so the version
+    carries a patient exactly when some row of its (key, day) does. That makes
+    the count two hash aggregates, without building the history.
+    """
+    rows = E.encounters(spark, root).where(F.col("ModifiedDate").isNotNull())
+    keyed = (rows.where(F.col("EncounterID").isNotNull() & F.col("datasource").isNotNull())
+             .groupBy("datasource", "EncounterID", "ModifiedDate")
+             .agg(F.max(F.col("PatientID").isNotNull()).alias("_has"))
+             .groupBy("datasource").agg(F.count(F.when(F.col("_has"), 1)).alias("n")))
+    unkeyed = (rows.where(F.col("EncounterID").isNull() | F.col("datasource").isNull())
+               .dropDuplicates()
+               .groupBy("datasource").agg(F.count("PatientID").alias("n")))
+    return (keyed.unionByName(unkeyed).groupBy("datasource")
+            .agg(F.sum("n").cast("long").alias("patient_rows"))
             .orderBy(F.desc("patient_rows")))
 
 
@@ -249,3 +265,36 @@ SELECT datasource, reference, count(*) AS checked_lines,
   count(*) FILTER (WHERE coalesce(orphan, true)) AS orphan_lines
 FROM c GROUP BY ALL
 """
+
+QUARANTINE_SUMMARY_SQL = f"""
+WITH p AS ({S.SILVER_PATIENTS_SQL}),
+e AS ({S.SILVER_ENCOUNTERS_SQL}),
+t AS ({S.SILVER_TRANSACTIONS_SQL}),
+c AS ({S.SILVER_CLAIMS_SQL}),
+u AS (
+  SELECT 'patients' AS entity, datasource, is_quarantined FROM p WHERE is_current
+  UNION ALL SELECT 'encounters', datasource, is_quarantined FROM e WHERE is_current
+  UNION ALL SELECT 'transactions', datasource, is_quarantined FROM t WHERE is_current
+  UNION ALL SELECT 'claims', datasource, is_quarantined FROM c WHERE is_current
+)
+SELECT entity, datasource, count(*) AS current_rows,
+  count(*) FILTER (WHERE is_quarantined) AS quarantined_rows
+FROM u GROUP BY ALL
+"""
+
+
+def _scorecard_sql() -> str:
+    parts = []
+    for table in RAW_TABLES:
+        for column in RAW_SCHEMAS[table].split(", "):
+            name, kind = column.split(" ")
+            blank = (f"count(*) FILTER (WHERE regexp_full_match({name}, "
+                     f"'[ \\t\\n\\r\\f\\x0B]*'))" if kind == "STRING"
+                     else "CAST(NULL AS BIGINT)")
+            parts.append(f"SELECT '{table}' AS table_name, '{name}' AS column_name, "
+                         f"count(*) AS rows, count(*) - count({name}) AS nulls, {blank} AS blanks, "
+                         f"count(DISTINCT {name}) AS distinct_values FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+DATA_QUALITY_SCORECARD_SQL = _scorecard_sql()

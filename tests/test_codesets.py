@@ -115,3 +115,84 @@ def test_registry_missing_key_is_empty_and_json_null_is_null(spark):
     assert (got["1"].first_name, got["1"].last_name, got["1"].position) == ("ANA", None, "")
     assert (got["2"].first_name, got["2"].last_name, got["2"].organisation_name) == \
         ("Bo", "", "CLINIC")
+
+
+def _registry_rows(df: pd.DataFrame):
+    """Flattened registry pages of listed numbers, following the extraction rules."""
+    ok = df[df.status == 200]
+    listed = set()
+    for url, body in zip(ok.url, ok.body):
+        if "city=" in url:
+            for r in (_parse(body).get("results") or []):
+                if isinstance(r, dict) and r.get("number") is not None:
+                    listed.add(str(r["number"]))
+    rows = []
+    for url, body, fetched in zip(ok.url, ok.body, ok.fetched_at):
+        if "number=" not in url:
+            continue
+        number = url.rsplit("number=", 1)[1]
+        if "&" in number or number not in listed:
+            continue
+        results = _parse(body).get("results")
+        rows.append((number, fetched, body, results[0] if results else None))
+    return rows
+
+
+def _flatten(result: dict) -> tuple:
+    basic = result.get("basic") or {}
+
+    def get(key):
+        return basic[key] if key in basic else ""
+
+    person = result.get("enumeration_type") == "NPI-1"
+    first = get("first_name") if person else get("authorized_official_first_name")
+    last = get("last_name") if person else get("authorized_official_last_name")
+    return (first, last, get("authorized_official_title_or_position"), get("organization_name"),
+            get("last_updated"))
+
+
+def _text(v):
+    return None if v is None else str(v)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_registry_extract_matches_plain_python(spark, folder):
+    root = data_dir(folder)
+    rows = _registry_rows(pd.read_parquet(f"{root}/npi_responses.parquet"))
+    latest = {}
+    for number, fetched, body, result in rows:
+        key = (fetched, body or "")
+        if number not in latest or key > latest[number][0]:
+            latest[number] = (key, result)
+    expected = sorted((n, *map(_text, _flatten(r))) for n, (_, r) in latest.items() if r)
+    got = sorted((r.npi_id, r.first_name, r.last_name, r.position, r.organisation_name,
+                  r.last_updated) for r in codesets.npi_extract(spark, root).collect())
+    assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_registry_history_matches_plain_python(spark, folder):
+    root = data_dir(folder)
+    rows = [r for r in _registry_rows(pd.read_parquet(f"{root}/npi_responses.parquet")) if r[3]]
+    daily = {}
+    for number, fetched, body, result in rows:
+        d = pd.Timestamp(fetched).tz_convert("UTC").date() if pd.Timestamp(fetched).tzinfo \
+            else pd.Timestamp(fetched).date()
+        key = (fetched, body or "")
+        if (number, d) not in daily or key > daily[(number, d)][0]:
+            daily[(number, d)] = (key, tuple(map(_text, _flatten(result))))
+    expected = []
+    by_number = {}
+    for (number, d), (_, fields) in daily.items():
+        by_number.setdefault(number, []).append((d, fields))
+    for number, obs in by_number.items():
+        obs.sort()
+        starts = [(d, f) for i, (d, f) in enumerate(obs) if i == 0 or f != obs[i - 1][1]]
+        for i, (d, f) in enumerate(starts):
+            nxt = starts[i + 1][0] if i + 1 < len(starts) else None
+            expected.append((number, *f, d, d, nxt or d, nxt is None))
+    got = [(r.npi_id, r.first_name, r.last_name, r.position, r.organisation_name,
+            r.last_updated, r.refreshed_at, r.inserted_date, r.modified_date, r.is_current)
+           for r in codesets.build_npi_history(spark.read.parquet(
+               f"{root}/npi_responses.parquet")).collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)

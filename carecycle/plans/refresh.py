@@ -9,6 +9,9 @@ extract holds rows already seen leaves every history unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,73 +40,112 @@ def _bronze_union(store: TableStore, config_entries: list[ingest.LoadEntry],
     return out
 
 
+def _in_parallel(*steps: Callable[[], object], workers: int = 6) -> list:
+    """Run independent steps of one layer as concurrent Spark jobs; errors propagate."""
+    with ThreadPoolExecutor(max_workers=min(workers, len(steps))) as pool:
+        return [f.result() for f in [pool.submit(step) for step in steps]]
+
+
 def refresh(spark: SparkSession, root: str, store: TableStore, run_ts=DEFAULT_RUN_TS,
             year: int = 2024) -> DataFrame:
-    """Run every layer once at ``run_ts`` and return the monthly charge report."""
+    """Run every layer once at ``run_ts`` and return the monthly charge report.
+
+    Steps within a layer do not depend on each other and run as concurrent
+    Spark jobs; each layer starts when the one below has been published.
+    """
     run_ts = as_timestamp(run_ts)
+
     def read(name: str) -> DataFrame:
         return read_table(spark, root, name)
 
-    # Sources to bronze: EMR extraction (audit log appended last), landed files.
+    # Sources to bronze: EMR extraction (audit log appended last), landed files,
+    # code-set extracts.
     config = read("load_config")
-    ingest.run_ingest(spark, config, ingest.emr_source(read), store, run_ts)
-    landing.land_claims(read("claims"), store)
-    landing.land_cpt_codes(read("cpt_codes"), store)
-    icd_rows, skipped = codesets.build_icd_extract(spark, read("icd_responses"), as_date(run_ts))
-    store.publish(icd_rows, "bronze", "icd_codes_extract")
-    store.publish(skipped, "bronze", "icd_skipped_urls")
-    npi_rows = codesets.build_npi_extract(read("npi_responses"), as_date(run_ts))
-    if npi_rows.limit(1).count() > 0:
-        store.publish(npi_rows, "bronze", "npi_extract")
+
+    def land_icd() -> None:
+        icd_rows, skipped = codesets.build_icd_extract(spark, read("icd_responses"),
+                                                       as_date(run_ts))
+        store.publish(icd_rows, "bronze", "icd_codes_extract")
+        store.publish(skipped, "bronze", "icd_skipped_urls")
+
+    def land_npi() -> None:
+        npi_rows = codesets.build_npi_extract(read("npi_responses"), as_date(run_ts))
+        if npi_rows.limit(1).count() > 0:
+            store.publish(npi_rows, "bronze", "npi_extract")
+
+    _in_parallel(lambda: ingest.run_ingest(spark, config, ingest.emr_source(read), store, run_ts),
+                 lambda: landing.land_claims(read("claims"), store),
+                 lambda: landing.land_cpt_codes(read("cpt_codes"), store),
+                 land_icd, land_npi)
 
     # Bronze to silver.
     entries = ingest.active_loads(config)
-    hosa = [e for e in entries if e.table == "patients" and e.datasource == "hos-a"]
-    hosb = [e for e in entries if e.table == "patients" and e.datasource == "hos-b"]
-    if hosa and hosb:
-        raw = E.raw_patients(store.read("bronze", ingest.bronze_name(hosa[0])),
-                             store.read("bronze", ingest.bronze_name(hosb[0])))
-        store.publish(E.merge_patient_history(store.read("silver", "patients"), raw),
-                      "silver", "patients")
-    enc = _bronze_union(store, entries, "encounters")
-    if enc is not None:
-        store.publish(E.merge_encounter_history(store.read("silver", "encounters"), enc),
-                      "silver", "encounters")
-    txn = _bronze_union(store, entries, "transactions")
-    if txn is not None:
-        raw_txn = txn.select(*E.TRANSACTION_RAW).withColumnRenamed("TransactionID",
-                                                                   "SRC_TransactionID")
-        store.publish(E.merge_transaction_history(store.read("silver", "transactions"),
-                                                  raw_txn), "silver", "transactions")
-    claims = store.read("bronze", "claims")
-    store.publish(E.claim_history_of(E.raw_claims_from_bronze(claims)), "silver", "claims")
     providers = _bronze_union(store, entries, "providers")
     departments = _bronze_union(store, entries, "departments")
-    store.publish(silver.build_providers(providers), "silver", "providers")
-    store.publish(silver.build_departments(departments), "silver", "departments")
-    store.publish(silver.build_cpt_codes(store.read("bronze", "cpt_codes"), run_ts), "silver",
-                  "cptcodes")
-    icd_batch = codesets.build_silver_icd_codes(store.read("bronze", "icd_codes_extract"))
-    icd_target = store.read("silver", "icd_codes")
-    store.publish(icd_batch if icd_target is None else
-                  codesets.upsert_codes(icd_target, icd_batch), "silver", "icd_codes")
-    store.publish(codesets.build_npi_history(read("npi_responses")), "silver", "npi_extract")
+
+    def silver_patients() -> None:
+        hosa = [e for e in entries if e.table == "patients" and e.datasource == "hos-a"]
+        hosb = [e for e in entries if e.table == "patients" and e.datasource == "hos-b"]
+        if hosa and hosb:
+            raw = E.raw_patients(store.read("bronze", ingest.bronze_name(hosa[0])),
+                                 store.read("bronze", ingest.bronze_name(hosb[0])))
+            store.publish(E.merge_patient_history(store.read("silver", "patients"), raw),
+                          "silver", "patients")
+
+    def silver_encounters() -> None:
+        enc = _bronze_union(store, entries, "encounters")
+        if enc is not None:
+            store.publish(E.merge_encounter_history(store.read("silver", "encounters"), enc),
+                          "silver", "encounters")
+
+    def silver_transactions() -> None:
+        txn = _bronze_union(store, entries, "transactions")
+        if txn is not None:
+            raw_txn = txn.select(*E.TRANSACTION_RAW).withColumnRenamed("TransactionID",
+                                                                       "SRC_TransactionID")
+            store.publish(E.merge_transaction_history(store.read("silver", "transactions"),
+                                                      raw_txn), "silver", "transactions")
+
+    def silver_claims() -> None:
+        claims = store.read("bronze", "claims")
+        store.publish(E.claim_history_of(E.raw_claims_from_bronze(claims)), "silver", "claims")
+
+    def silver_icd() -> None:
+        icd_batch = codesets.build_silver_icd_codes(store.read("bronze", "icd_codes_extract"))
+        icd_target = store.read("silver", "icd_codes")
+        store.publish(icd_batch if icd_target is None else
+                      codesets.upsert_codes(icd_target, icd_batch), "silver", "icd_codes")
+
+    _in_parallel(
+        silver_patients, silver_encounters, silver_transactions, silver_claims, silver_icd,
+        lambda: store.publish(silver.build_providers(providers), "silver", "providers"),
+        lambda: store.publish(silver.build_departments(departments), "silver", "departments"),
+        lambda: store.publish(silver.build_cpt_codes(store.read("bronze", "cpt_codes"), run_ts),
+                              "silver", "cptcodes"),
+        lambda: store.publish(codesets.build_npi_history(read("npi_responses")), "silver",
+                              "npi_extract"))
 
     # Silver to gold.
-    txn_hist = store.read("silver", "transactions")
-    fact = gold.build_fact_transactions(
-        txn_hist.where(F.col("is_current") & ~F.col("is_quarantined")), run_ts)
-    fact = store.publish(fact, "gold", "fact_transactions")
-    pat_hist = store.read("silver", "patients")
-    store.publish(gold.build_dim_patients(pat_hist.where(F.col("is_current")
-                                                         & F.col("PatientKey").isNotNull())),
-                  "gold", "dim_patients")
-    dim_prov = store.publish(gold.build_dim_providers(providers), "gold", "provider")
-    dim_dept = store.publish(gold.build_dim_departments(departments), "gold", "dim_dept")
-    store.publish(codesets.build_dim_diagnosis(store.read("silver", "icd_codes"), run_ts),
-                  "gold", "icd_codes")
-    store.publish(codesets.build_dim_npi(store.read("silver", "npi_extract"), run_ts),
-                  "gold", "dim_npi")
+    def gold_fact() -> DataFrame:
+        txn_hist = store.read("silver", "transactions")
+        fact = gold.build_fact_transactions(
+            txn_hist.where(F.col("is_current") & ~F.col("is_quarantined")), run_ts)
+        return store.publish(fact, "gold", "fact_transactions")
+
+    def gold_patients() -> DataFrame:
+        pat_hist = store.read("silver", "patients")
+        dim = gold.build_dim_patients(pat_hist.where(F.col("is_current")
+                                                     & F.col("PatientKey").isNotNull()))
+        return store.publish(dim, "gold", "dim_patients")
+
+    fact, _, dim_prov, dim_dept, _, _ = _in_parallel(
+        gold_fact, gold_patients,
+        lambda: store.publish(gold.build_dim_providers(providers), "gold", "provider"),
+        lambda: store.publish(gold.build_dim_departments(departments), "gold", "dim_dept"),
+        lambda: store.publish(codesets.build_dim_diagnosis(store.read("silver", "icd_codes"),
+                                                           run_ts), "gold", "icd_codes"),
+        lambda: store.publish(codesets.build_dim_npi(store.read("silver", "npi_extract"),
+                                                     run_ts), "gold", "dim_npi"))
 
     # Gold to the report.
     report = reports.monthly_charges(

@@ -75,7 +75,7 @@ def charges_by_provider_department(spark: SparkSession, root: str,
                                    measure: str = "Amount") -> DataFrame:
     """Total charges per provider name and raw department ID, all service dates.
 
-    ``measure="PaidAmount"`` reproduces the original report, which summed
+    ``measure="PaidAmount"`` gives the variant of the report that sums
     payments under the charge heading.
     """
     joined = join_department(join_provider(report_fact(spark, root),

@@ -35,7 +35,7 @@ from pyspark.sql.types import (
     LongType, StringType, StructField, StructType, TimestampType,
 )
 
-from carecycle.functions.columns import as_timestamp
+from carecycle.functions.columns import as_timestamp, utc_date
 from carecycle.sources.storage import TableStore
 
 EPOCH = date(1900, 1, 1)
@@ -80,11 +80,11 @@ def active_loads(config: DataFrame) -> list[LoadEntry]:
 
 
 def last_watermarks(audit: DataFrame) -> dict[tuple[str, str], date]:
-    """Per (hospital, table) the calendar date of its latest logged load."""
+    """Per (hospital, table) the calendar date (UTC) of its latest logged load."""
     rows = (audit.where(F.col("loaddate").isNotNull())
             .groupBy("data_source", "tablename")
-            .agg(F.max("loaddate").alias("last")).collect())
-    return {(r["data_source"], r["tablename"]): r["last"].date() for r in rows}
+            .agg(utc_date(F.max("loaddate")).alias("last")).collect())
+    return {(r["data_source"], r["tablename"]): r["last"] for r in rows}
 
 
 def extract(source: DataFrame, entry: LoadEntry, since: date | None) -> DataFrame:

@@ -70,3 +70,24 @@ def test_patient_quarantine_rules(spark):
     df = spark.createDataFrame(rows, "PatientID string, FirstName string, DOB date")
     got = [r[0] for r in df.select(E.patient_quarantine()).collect()]
     assert got == [False, True, True, True, False, True, True]
+
+
+def test_patient_history_is_the_same_in_any_session_time_zone(spark):
+    from carecycle.plans.silver import build_patient_history
+    from conftest import data_dir
+    root = data_dir("sf0.001")
+
+    def snapshot():
+        df = build_patient_history(spark, root)
+        return sorted((r.PatientKey or "", r.ins, r.mod, r.is_current) for r in df.select(
+            "PatientKey", F.unix_micros("insertedDate").alias("ins"),
+            F.unix_micros("modifiedDate").alias("mod"), "is_current").collect())
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    utc = snapshot()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        shifted = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == shifted

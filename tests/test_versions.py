@@ -1,7 +1,7 @@
 """Version picking, type 2 history and merges.
 
 The daily-batch history built in one pass must equal merging the batches one
-by one; the merge operators follow the truth table of the original loads.
+by one; the merge operators follow the merge truth table.
 """
 
 from __future__ import annotations

@@ -196,3 +196,76 @@ def test_registry_history_matches_plain_python(spark, folder):
            for r in codesets.build_npi_history(spark.read.parquet(
                f"{root}/npi_responses.parquet")).collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
+
+
+def _fact(root: str) -> pd.DataFrame:
+    from carecycle.plans.entities import CURRENT_TRANSACTIONS_SQL
+    from carecycle.testing import duckdb_result
+    return duckdb_result(root, f"WITH {CURRENT_TRANSACTIONS_SQL} SELECT * FROM fact")
+
+
+def _leaf_descriptions(nodes: dict[str, dict]) -> dict[str, str]:
+    out = {}
+    for _, u, _, _ in _walk(nodes):
+        n = nodes[u]
+        if "child" not in n and n.get("code") is not None and n.get("title") is not None:
+            d = n["title"].get("@value")
+            if n["code"] not in out or (d is not None and (out[n["code"]] is None
+                                                          or d > out[n["code"]])):
+                out[n["code"]] = d
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_diagnosis_summary_matches_plain_python(spark, folder):
+    root = data_dir(folder)
+    nodes = _latest_ok(pd.read_parquet(f"{root}/icd_responses.parquet"))
+    desc = _leaf_descriptions(nodes)
+    fact = _fact(root)
+    expected = []
+    for code, g in fact.groupby("ICDCode", dropna=False):
+        code = None if pd.isna(code) else code
+        patients = len({(p, d) for p, d in zip(g.PatientID, g.datasource)})
+        expected.append((code or "", desc.get(code) or "", len(g),
+                         round(float(g.Amount.astype(float).sum()), 2), patients))
+    got = [(r.ICDCode or "", r.code_description or "", r.lines, round(float(r.charges), 2),
+            r.patients) for r in codesets.diagnosis_charge_summary(spark, root).collect()]
+    assert sorted(got) == sorted(expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_chapter_rollup_matches_plain_python(spark, folder):
+    root = data_dir(folder)
+    nodes = _latest_ok(pd.read_parquet(f"{root}/icd_responses.parquet"))
+    codes = {}
+    for r, u, _, _ in _walk(nodes):
+        codes.setdefault(r, set())
+        if nodes[u].get("code") is not None:
+            codes[r].add(nodes[u]["code"])
+    fact = _fact(root)
+    expected = []
+    for r, cs in codes.items():
+        rows = fact[fact.ICDCode.isin(cs)]
+        title = (nodes[r].get("title") or {}).get("@value")
+        expected.append((r, title or "", len(rows), round(float(rows.Amount.astype(float).sum()), 2)))
+    got = [(r.root_url, r.root_title or "", r.lines, round(float(r.charges), 2))
+           for r in codesets.icd_rollup_by_chapter(spark, root).collect()]
+    assert sorted(got) == sorted(expected)
+
+
+def test_npi_validation_pads_to_ten_digits(spark):
+    root = data_dir("sf0.001")
+    registry = {r.npi_id: r.LastName for r in codesets.dim_npi(spark, root).collect()}
+    providers = pd.read_parquet(f"{root}/providers.parquet")
+    providers = providers[providers.ProviderID.notna() & providers.FirstName.notna()]
+    expected = set()
+    for p in providers.drop_duplicates(["ProviderID", "FirstName", "LastName", "DeptID", "NPI",
+                                        "datasource"]).itertuples():
+        npi = None if pd.isna(p.NPI) else int(p.NPI)
+        text = None if npi is None else str(npi).rjust(10, "0")
+        status = "missing" if npi is None else ("matched" if text in registry else "not_found")
+        expected.add((p.ProviderID, p.datasource, npi, text, status,
+                      registry.get(text) if status == "matched" else None))
+    got = {(r.provider_id, r.datasource, r.npi, r.npi_text, r.status, r.registry_last_name)
+           for r in codesets.npi_provider_validation(spark, root).collect()}
+    assert got == expected

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow.parquet as pq
 
 from carecycle.sources.storage import TableStore
 from carecycle.streaming import jobs
@@ -11,11 +11,11 @@ from conftest import data_dir
 
 def _land_in_parts(src: str, folder, parts: int) -> list[str]:
     """Split a table into ``parts`` landed files; returns their paths in landing order."""
-    df = pd.read_parquet(src)
+    table = pq.read_table(src)
     paths = []
     for i in range(parts):
         path = folder / f"part-{i:03d}.parquet"
-        df.iloc[i::parts].to_parquet(path, index=False)
+        pq.write_table(table.take(list(range(i, table.num_rows, parts))), path)
         paths.append(path)
     return paths
 
@@ -71,3 +71,29 @@ def test_patient_history_stream_in_any_order_equals_the_batch_history(spark, tmp
     expected = build_patient_history(spark, root)
     assert sorted(map(tuple, merged.collect()), key=str) == \
         sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_encounter_dedup_restarts_without_repeating_rows(spark, tmp_path):
+    root = data_dir("odd")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    staged = tmp_path / "staged"
+    staged.mkdir()
+    paths = _land_in_parts(f"{root}/encounters.parquet", staged, 3)
+    store = TableStore(spark, str(tmp_path / "store"))
+    ck = str(tmp_path / "ck")
+    schema = spark.read.parquet(f"{root}/encounters.parquet").schema
+
+    def run():
+        stream = spark.readStream.schema(schema).parquet(str(landing))
+        jobs.encounters_dedup(stream, store, ck).awaitTermination()
+
+    paths[0].rename(landing / paths[0].name)
+    run()
+    for p in paths[1:]:
+        p.rename(landing / p.name)
+    run()
+    got = jobs.read_sink(store, "encounters_stream")
+    expected = spark.read.parquet(f"{root}/encounters.parquet").distinct()
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0

@@ -469,3 +469,103 @@ SELECT CASE datasource WHEN 'hos-a' THEN 'H1-' WHEN 'hos-b' THEN 'H2-' END || Pr
   count(DISTINCT (PatientID, datasource)) AS patients
 FROM encounter_clean GROUP BY ALL
 """
+
+
+# ------------------------------------------------------ further claim views
+
+def _denied(status: Column) -> Column:
+    return F.coalesce(F.lower(F.trim(status)) == "denied", F.lit(False))
+
+
+def _paid_status(status: Column) -> Column:
+    return F.coalesce(F.lower(F.trim(status)).isin("paid", "partially paid"), F.lit(False))
+
+
+def claim_resubmission_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Claims submitted more than once: first and current status, paid amounts, days between.
+
+    ``overturned_denial`` marks claims first denied and now paid in full or in
+    part. Built from the claim history: the first and the current version of
+    each key come from one aggregate over its versions.
+    """
+    hist = E.claim_history_of(E.claims(spark, root)).where(F.col("ClaimID").isNotNull())
+    version = F.struct("audit_insertdate", "ClaimStatus", "PaidAmount", "SRC_ModifiedDate")
+    chains = (hist.groupBy("ClaimID", "datasource")
+              .agg(F.count(F.lit(1)).alias("versions"), F.min(version).alias("_first"),
+                   F.max(version).alias("_last"))
+              .where(F.col("versions") > 1))
+    return chains.select(
+        "ClaimID", "datasource", "versions",
+        F.col("_first.ClaimStatus").alias("first_status"),
+        F.col("_last.ClaimStatus").alias("current_status"),
+        F.col("_first.PaidAmount").alias("first_paid_amount"),
+        F.col("_last.PaidAmount").alias("current_paid_amount"),
+        F.datediff("_last.SRC_ModifiedDate", "_first.SRC_ModifiedDate").alias("days_between"),
+        (_denied(F.col("_first.ClaimStatus")) & _paid_status(F.col("_last.ClaimStatus")))
+        .alias("overturned_denial"))
+
+
+def denial_rate_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly denial rate of current claims per hospital and payer type, by claim month."""
+    claims = E.clean_current_claims(spark, root).where(F.col("ClaimDate").isNotNull())
+    agg = (claims.groupBy("datasource", "PayorType", yyyymm("ClaimDate").alias("yyyymm"))
+           .agg(F.count(F.lit(1)).alias("claims"),
+                F.count(F.when(_denied(F.col("ClaimStatus")), 1)).alias("denied")))
+    return agg.withColumn("denial_rate", F.col("denied") / F.col("claims"))
+
+
+def ar_aging_by_payer(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Open balance per hospital, payer and age bucket (self-pay is the NULL payer)."""
+    rows = open_receivables(E.fact_rows(spark, root), as_of).withColumn(
+        "age_bucket", age_bucket(F.col("age")))
+    return (rows.groupBy("datasource", "PayorID", "age_bucket")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.sum("balance").cast(MONEY).alias("balance")))
+
+
+def _history_claims_sql() -> str:
+    from carecycle.plans.silver import SILVER_CLAIMS_SQL
+    return SILVER_CLAIMS_SQL
+
+
+CLAIM_RESUBMISSION_CHAINS_SQL = f"""
+WITH h AS ({_history_claims_sql()}),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY ClaimID ORDER BY audit_insertdate) AS first_rn,
+    row_number() OVER (PARTITION BY ClaimID ORDER BY audit_insertdate DESC) AS last_rn,
+    count(*) OVER (PARTITION BY ClaimID) AS versions
+  FROM h WHERE ClaimID IS NOT NULL
+),
+f AS (SELECT * FROM r WHERE first_rn = 1),
+l AS (SELECT * FROM r WHERE last_rn = 1)
+SELECT f.ClaimID, f.datasource, f.versions, f.ClaimStatus AS first_status,
+  l.ClaimStatus AS current_status, f.PaidAmount AS first_paid_amount,
+  l.PaidAmount AS current_paid_amount, l.SRC_ModifiedDate - f.SRC_ModifiedDate AS days_between,
+  coalesce(lower(trim(f.ClaimStatus)) = 'denied', false)
+    AND coalesce(lower(trim(l.ClaimStatus)) IN ('paid', 'partially paid'), false)
+    AS overturned_denial
+FROM f JOIN l ON l.ClaimID = f.ClaimID
+WHERE f.versions > 1
+"""
+
+DENIAL_RATE_TREND_SQL = f"""
+WITH {E.CURRENT_CLAIMS_SQL}
+SELECT datasource, PayorType, strftime(ClaimDate, '%Y%m') AS yyyymm, count(*) AS claims,
+  count(*) FILTER (WHERE lower(trim(ClaimStatus)) = 'denied') AS denied,
+  count(*) FILTER (WHERE lower(trim(ClaimStatus)) = 'denied') / count(*) AS denial_rate
+FROM claim_clean WHERE ClaimDate IS NOT NULL GROUP BY ALL
+"""
+
+AR_AGING_BY_PAYER_SQL = f"""
+WITH {E.CURRENT_TRANSACTIONS_SQL}
+SELECT datasource, PayorID,
+  CAST(CASE WHEN age <= 30 THEN 1 WHEN age <= 60 THEN 2 WHEN age <= 90 THEN 3 ELSE 4 END AS INT)
+    AS age_bucket,
+  count(*) AS lines, CAST(sum(balance) AS DECIMAL(18,2)) AS balance
+FROM (
+  SELECT datasource, PayorID, DATE '2024-12-31' - ServiceDate AS age,
+    greatest(Amount - CASE WHEN PaidDate <= DATE '2024-12-31' THEN coalesce(PaidAmount, 0)
+                           ELSE 0 END, 0) AS balance
+  FROM fact WHERE ServiceDate <= DATE '2024-12-31')
+GROUP BY ALL
+"""

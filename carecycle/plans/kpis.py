@@ -203,8 +203,10 @@ def denial_rate_by_payer(spark: SparkSession, root: str) -> DataFrame:
 def claim_transaction_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Each current claim against its transaction: missing, mismatched or matched.
 
-    Both sides are keyed by (raw TransactionID, hospital) and large, so this
-    is a shuffled join on that key; neither side is broadcast.
+    Both sides grow with the data: at scale this is a sort-merge join on
+    (raw TransactionID, hospital), and the transaction side already arrives
+    partitioned by that key from its version pick. Spark broadcasts a side
+    only while its size is under the broadcast threshold.
     """
     claims = E.clean_current_claims(spark, root)
     txns = (E.current_transactions(spark, root)

@@ -298,3 +298,80 @@ def _scorecard_sql() -> str:
 
 
 DATA_QUALITY_SCORECARD_SQL = _scorecard_sql()
+
+
+def quarantine_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Every current quarantined row of the silver entities with the first rule it fails.
+
+    Rules are tested in each entity's rule order; a claim that fails none of
+    the missing-value rules was quarantined for text that did not type.
+    """
+    def first(*rules: tuple[str, object]):
+        expr = None
+        for name, cond in rules:
+            expr = F.when(cond, name) if expr is None else expr.when(cond, name)
+        return expr
+
+    def isnull(c: str):
+        return F.col(c).isNull()
+
+    parts = [
+        ("patients", E.current_patient_versions(spark, root), "PatientKey",
+         first(("missing_id", isnull("SRC_PatientID")), ("missing_dob", isnull("DOB")),
+               ("missing_first_name", isnull("FirstName")),
+               ("null_text_first_name", F.lower("FirstName") == "null"))),
+        ("encounters", E.current_encounter_versions(spark, root), "EncounterID",
+         first(("missing_id", isnull("SRC_EncounterID")),
+               ("missing_encounter_date", isnull("EncounterDate")),
+               ("missing_patient", isnull("PatientID")))),
+        ("transactions", E.current_transaction_versions(spark, root), "TransactionID",
+         first(("missing_encounter", isnull("EncounterID")),
+               ("missing_patient", isnull("PatientID")),
+               ("missing_provider", isnull("ProviderID")),
+               ("missing_id", isnull("SRC_TransactionID")))),
+        ("claims", E.current_claim_versions(spark, root), "ClaimID",
+         first(("missing_id", isnull("SRC_ClaimID")), ("unknown_source", isnull("datasource")),
+               ("missing_transaction", isnull("TransactionID")),
+               ("missing_patient", isnull("PatientID")),
+               ("missing_service_date", isnull("ServiceDate"))).otherwise("untyped_value")),
+    ]
+    out = None
+    for entity, df, key, reason in parts:
+        rows = df.where(F.col("is_quarantined")).select(
+            F.lit(entity).alias("entity"), F.col(key).alias("record_key"), "datasource",
+            reason.alias("reason"))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def _reasons_sql() -> str:
+    return f"""
+WITH p AS ({S.SILVER_PATIENTS_SQL}),
+e AS ({S.SILVER_ENCOUNTERS_SQL}),
+t AS ({S.SILVER_TRANSACTIONS_SQL}),
+c AS ({S.SILVER_CLAIMS_SQL})
+SELECT 'patients' AS entity, PatientKey AS record_key, datasource,
+  CASE WHEN SRC_PatientID IS NULL THEN 'missing_id' WHEN DOB IS NULL THEN 'missing_dob'
+       WHEN FirstName IS NULL THEN 'missing_first_name' ELSE 'null_text_first_name' END AS reason
+FROM p WHERE is_current AND is_quarantined
+UNION ALL
+SELECT 'encounters', EncounterID, datasource,
+  CASE WHEN SRC_EncounterID IS NULL THEN 'missing_id'
+       WHEN EncounterDate IS NULL THEN 'missing_encounter_date' ELSE 'missing_patient' END
+FROM e WHERE is_current AND is_quarantined
+UNION ALL
+SELECT 'transactions', TransactionID, datasource,
+  CASE WHEN EncounterID IS NULL THEN 'missing_encounter' WHEN PatientID IS NULL THEN
+       'missing_patient' WHEN ProviderID IS NULL THEN 'missing_provider' ELSE 'missing_id' END
+FROM t WHERE is_current AND is_quarantined
+UNION ALL
+SELECT 'claims', ClaimID, datasource,
+  CASE WHEN SRC_ClaimID IS NULL THEN 'missing_id' WHEN datasource IS NULL THEN 'unknown_source'
+       WHEN TransactionID IS NULL THEN 'missing_transaction'
+       WHEN PatientID IS NULL THEN 'missing_patient'
+       WHEN ServiceDate IS NULL THEN 'missing_service_date' ELSE 'untyped_value' END
+FROM c WHERE is_current AND is_quarantined
+"""
+
+
+QUARANTINE_REASONS_SQL = _reasons_sql()

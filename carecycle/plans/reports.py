@@ -5,7 +5,7 @@ with an unknown provider or department is still counted, under NULL names.
 Both dimensions are reference tables of fixed size; Spark broadcasts them when
 its size estimate is under ``spark.sql.autoBroadcastJoinThreshold`` and falls
 back to a sort-merge join otherwise, and adaptive execution re-plans on the
-real sizes. The fact is never broadcast.
+real sizes. The fact is always the streamed side.
 """
 
 from __future__ import annotations

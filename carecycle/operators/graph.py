@@ -49,5 +49,11 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
         previous = updated
         labels = updated.select("node", "label")
         if changed == 0:
-            return labels
+            # Materialise the answer in the checkpoint folder and release the caches.
+            result = labels.checkpoint(eager=True)
+            updated.unpersist()
+            links.unpersist()
+            return result
+    updated.unpersist()
+    links.unpersist()
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -7,7 +7,7 @@ quantiles), so a hot group costs one sketch per task, never its raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecycle.functions.columns import yyyymm
@@ -43,14 +43,14 @@ def approx_top_providers(spark: SparkSession, root: str, share: float = 0.015) -
     """Providers carrying at least ``share`` of all fact lines (heavy hitters).
 
     Counting per provider is an ordinary partially aggregated group-by, whose
-    output has one row per provider, so the counts are exact; the total and
-    the threshold come from that small aggregate.
+    output has one row per provider, so the counts are exact. The total comes
+    from a scalar subquery over those counts (partial sums, one value), so no
+    step gathers the provider rows into one task.
     """
     fact = E.with_fact_keys(E.fact_rows(spark, root)).select("FK_ProviderID")
     counts = fact.groupBy("FK_ProviderID").agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy())
-    return (counts.withColumn("_total", total)
-            .where(F.col("FK_ProviderID").isNotNull() & (F.col("n") >= F.col("_total") * share))
+    total = counts.select(F.sum("n")).scalar()
+    return (counts.where(F.col("FK_ProviderID").isNotNull() & (F.col("n") >= total * share))
             .select("FK_ProviderID", F.col("n").cast("double").alias("estimated_lines")))
 
 

@@ -265,7 +265,11 @@ def probabilistic_patient_linkage(spark: SparkSession, root: str,
     nothing) on top of a prior, turned into a match probability. Pairs at or
     above ``threshold`` are links; all scored candidates are returned.
     """
-    fields = _link_fields(published_patients(spark, root))
+    return score_links(_link_fields(published_patients(spark, root)), threshold)
+
+
+def score_links(fields: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Candidate pairs of normalised patient fields with their weights and probabilities."""
     a = fields.where(F.col("datasource") == "hos-a")
     b = fields.where(F.col("datasource") == "hos-b")
     pairs = candidate_pairs(a, b)

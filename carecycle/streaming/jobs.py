@@ -152,37 +152,13 @@ def daily_totals_table(store: TableStore) -> DataFrame:
                  .alias("payments")))
 
 
-_PATIENT_ROW = [*E.PATIENT_RAW, "datasource"]
-
-
-def _history_to_rows(history: DataFrame) -> DataFrame:
-    """The source rows a history's versions were picked from."""
-    return (history.withColumn("PatientID", F.col("SRC_PatientID"))
-            .withColumn("ModifiedDate", F.col("SRC_ModifiedDate"))
-            .select(*_PATIENT_ROW))
-
-
 def merge_patient_history(history: DataFrame | None, batch_rows: DataFrame) -> DataFrame:
-    """A patient history with new source rows merged in, late rows included.
+    """A patient history with a micro-batch of source rows merged in, late rows included.
 
-    Only keys present in the batch are rebuilt, from their versions' source
-    rows plus the new rows; since each version keeps the row that won its day,
-    the rebuild equals a rebuild from every row ever seen.
+    ``batch_rows`` are patient rows under the common names with ``datasource``;
+    only keys present in the batch are rebuilt (see ``merge_history``).
     """
-    new = E.raw_patients_common(batch_rows)
-    if history is None:
-        return E.patient_history_of(new)
-    touched = new.where(F.col("PatientKey").isNotNull()).select("PatientKey").distinct()
-    old_rows = E.raw_patients_common(_history_to_rows(history))
-    keyed_old = old_rows.join(touched, "PatientKey", "left_semi")
-    rebuilt = E.patient_history_of(keyed_old.unionByName(new))
-    untouched = history.where(F.col("PatientKey").isNotNull()).join(touched, "PatientKey",
-                                                                    "left_anti")
-    old_nulls = history.where(F.col("PatientKey").isNull())
-    merged = untouched.unionByName(rebuilt.where(F.col("PatientKey").isNotNull()))
-    nulls = old_nulls.unionByName(rebuilt.where(F.col("PatientKey").isNull())).dropDuplicates(
-        [c for c in E.PATIENT_SILVER])
-    return merged.unionByName(nulls).select(*E.PATIENT_HISTORY)
+    return E.merge_patient_history(history, E.raw_patients_common(batch_rows))
 
 
 def patient_history(stream_a: DataFrame, stream_b: DataFrame, store: TableStore,

@@ -16,10 +16,14 @@ from carecycle.plans.ingestion import CLAIMS_LANDING_TO_BRONZE_SQL
 from carecycle.plans.silver import SILVER_PATIENTS_SQL
 from carecycle.session import new_run_dir
 from carecycle.sources.storage import TableStore
-from carecycle.sources.tables import table_path
+from carecycle.sources.tables import RAW_SCHEMAS, table_path
 from carecycle.streaming import jobs
 
 
+def _source(spark: SparkSession, root: str, name: str, max_files: int | None) -> DataFrame:
+    return jobs.read_stream(spark, table_path(root, name), max_files, RAW_SCHEMAS[name])
+
+
 def _setup(spark: SparkSession, label: str, store: TableStore | None) -> tuple[TableStore, str]:
     store = store or TableStore(spark, new_run_dir(spark, label))
     return store, f"{store.root}/_checkpoints/{label}"
@@ -29,7 +33,7 @@ def claims_stream_to_bronze(spark: SparkSession, root: str, store: TableStore |
                             max_files: int | None = None) -> DataFrame:
     """Landed claim rows appended to bronze exactly once, tagged by path."""
     store, ck = _setup(spark, "claims_stream", store)
-    q = jobs.claims_to_bronze(jobs.read_stream(spark, table_path(root, "claims"), max_files),
+    q = jobs.claims_to_bronze(_source(spark, root, "claims", max_files),
                               store, ck)
     q.awaitTermination()
     return jobs.read_sink(store, "claims_stream")
@@ -39,7 +43,7 @@ def encounter_stream_dedup(spark: SparkSession, root: str, store: TableStore | N
                            max_files: int | None = None) -> DataFrame:
     """Each distinct encounter row appended to bronze once."""
     store, ck = _setup(spark, "encounter_stream", store)
-    q = jobs.encounters_dedup(jobs.read_stream(spark, table_path(root, "encounters"), max_files),
+    q = jobs.encounters_dedup(_source(spark, root, "encounters", max_files),
                               store, ck)
     q.awaitTermination()
     return jobs.read_sink(store, "encounters_stream")
@@ -49,7 +53,7 @@ def claim_status_stream(spark: SparkSession, root: str, store: TableStore | None
                         max_files: int | None = None) -> DataFrame:
     """Latest status and paid amount of every claim, maintained per micro-batch."""
     store, ck = _setup(spark, "claim_status", store)
-    q = jobs.claim_status(jobs.read_stream(spark, table_path(root, "claims"), max_files),
+    q = jobs.claim_status(_source(spark, root, "claims", max_files),
                           store, ck)
     q.awaitTermination()
     return jobs.claim_status_table(store)
@@ -61,7 +65,7 @@ def transaction_daily_totals_stream(spark: SparkSession, root: str,
     """Per-hospital daily charge totals over the current version of each line."""
     store, ck = _setup(spark, "txn_daily_totals", store)
     q = jobs.transaction_daily_totals(
-        jobs.read_stream(spark, table_path(root, "billing_transactions"), max_files), store, ck)
+        _source(spark, root, "billing_transactions", max_files), store, ck)
     q.awaitTermination()
     return jobs.daily_totals_table(store)
 
@@ -71,8 +75,8 @@ def patient_history_stream(spark: SparkSession, root: str, store: TableStore | N
     """The type 2 patient history maintained from both hospitals' patient streams."""
     store, ck = _setup(spark, "patient_history", store)
     q = jobs.patient_history(
-        jobs.read_stream(spark, table_path(root, "patients_hosa"), max_files),
-        jobs.read_stream(spark, table_path(root, "patients_hosb"), max_files), store, ck)
+        _source(spark, root, "patients_hosa", max_files),
+        _source(spark, root, "patients_hosb", max_files), store, ck)
     q.awaitTermination()
     return jobs.patient_history_table(store)
 

@@ -35,10 +35,13 @@ def stream_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """A file stream of the Parquet dataset at ``path`` (a file or a folder)."""
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+def read_stream(spark: SparkSession, path: str, max_files: int | None = None,
+                schema: str | None = None) -> DataFrame:
+    """A file stream of the Parquet dataset at ``path`` (a file or a folder).
+
+    File streams need a schema up front: the declared one, else the dataset's.
+    """
+    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(stream_glob(path))

@@ -40,19 +40,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs keep their tables, streaming checkpoints and lineage cuts under it.
     On a cluster the setting must name shared storage; only a local-mode
-    session without the setting gets a private folder of its own.
+    session without the setting gets a private folder of its own (set as the
+    context's checkpoint folder; the setting itself cannot change at runtime).
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        configured = tempfile.mkdtemp(prefix="carecycle-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if configured:
+        if context_dir is None:
+            spark.sparkContext.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    if context_dir:
+        return context_dir.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="carecycle-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:

@@ -29,6 +29,6 @@ def data_dir(name: str) -> str:
 def spark(tmp_path_factory):
     session = build_session("local[4]", shuffle_partitions=4, app_name="carecycle-tests")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()

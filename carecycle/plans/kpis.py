@@ -108,6 +108,7 @@ def collections_by_department(spark: SparkSession, root: str) -> DataFrame:
 
 
 def collection_rate_by_department(spark: SparkSession, root: str) -> DataFrame:
+    """Charges, payments and collection rate per hospital, department and service year."""
     agg = collections_by_department(spark, root)
     rate = F.when(F.col("charges") != 0,
                   F.col("payments").cast("double") / F.col("charges").cast("double"))

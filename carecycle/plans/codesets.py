@@ -389,3 +389,21 @@ def npi_provider_validation(spark: SparkSession, root: str) -> DataFrame:
                          F.when(F.col("_npi").isNotNull(), F.col("_last"))
                          .alias("registry_last_name"))
 
+
+
+def provider_registry_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Registry fields that changed between consecutive versions of each NPI number.
+
+    One row per version after a number's first: its date, the previous
+    version's date, and the changed fields in a fixed order (names joined by
+    commas), compared NULL-safely. A window over each number's few versions.
+    """
+    history = build_npi_history(read_table(spark, root, "npi_responses"))
+    w = Window.partitionBy("npi_id").orderBy("inserted_date")
+    changed = F.concat_ws(",", *[F.when(~F.col(c).eqNullSafe(F.lag(c).over(w)), F.lit(c))
+                                 for c in REGISTRY_FIELDS])
+    return (history.withColumn("previous_date", F.lag("inserted_date").over(w))
+            .withColumn("changed_fields", changed)
+            .where(F.col("previous_date").isNotNull())
+            .select("npi_id", F.col("inserted_date").alias("version_date"), "previous_date",
+                    "changed_fields"))

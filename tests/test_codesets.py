@@ -269,3 +269,22 @@ def test_npi_validation_pads_to_ten_digits(spark):
     got = {(r.provider_id, r.datasource, r.npi, r.npi_text, r.status, r.registry_last_name)
            for r in codesets.npi_provider_validation(spark, root).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_registry_changes_list_the_fields_that_differ(spark, folder):
+    root = data_dir(folder)
+    history = {}
+    for r in codesets.build_npi_history(spark.read.parquet(
+            f"{root}/npi_responses.parquet")).collect():
+        history.setdefault(r.npi_id, []).append(r)
+    expected = set()
+    for number, versions in history.items():
+        versions.sort(key=lambda v: v.inserted_date)
+        for prev, cur in zip(versions, versions[1:]):
+            fields = [f for f in codesets.REGISTRY_FIELDS if getattr(prev, f) != getattr(cur, f)]
+            expected.add((number, cur.inserted_date, prev.inserted_date, ",".join(fields)))
+    got = {(r.npi_id, r.version_date, r.previous_date, r.changed_fields)
+           for r in codesets.provider_registry_changes(spark, root).collect()}
+    assert got == expected
+    assert all(r[3] for r in got)

@@ -20,12 +20,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecycle.llm.arrow_text import as_strings, by_slices, flat_bytes, starts_of
+from carecycle.llm.arrow_text import as_strings, by_slices, code_points, flat_bytes, starts_of
 from carecycle.llm.common import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 LETTER, NUMBER, SPACE = 1, 2, 3
 NO_RANK = 1 << 40
+#: Slots of the table of pairs, as a power of two: about ten times the pairs of a 50,000-token vocabulary.
+SLOT_BITS = 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -54,19 +56,6 @@ def character_classes() -> np.ndarray:
     return classes
 
 
-def code_points(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The code points of UTF-8 bytes whose characters begin at ``starts``."""
-    points = data[starts].astype(np.int32)
-    long = np.flatnonzero(points >= 0x80)
-    lead, at = points[long], starts[long]
-    tail = [np.append(data, (0, 0, 0))[at + i].astype(np.int32) & 0x3F for i in (1, 2, 3)]
-    points[long] = np.where(
-        lead < 0xE0, (lead & 0x1F) << 6 | tail[0],
-        np.where(lead < 0xF0, (lead & 0x0F) << 12 | tail[0] << 6 | tail[1],
-                 (lead & 0x07) << 18 | tail[0] << 12 | tail[1] << 6 | tail[2]))
-    return points
-
-
 def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Byte positions at which the pieces of the texts begin.
 
@@ -106,13 +95,37 @@ class Merges:
         pairs = {ranks[piece[:i]] << 32 | ranks[piece[i:]]: rank for piece, rank in ranks.items()
                  for i in range(1, len(piece)) if piece[:i] in ranks and piece[i:] in ranks}
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
-        self.keys = np.array(sorted(pairs), np.int64)
-        self.ranks = np.array([pairs[k] for k in self.keys.tolist()] + [NO_RANK], np.int64)
+        self.keys, self.ranks = np.full(1 << SLOT_BITS, -1), np.full(1 << SLOT_BITS, NO_RANK)
+        keys, ranks = np.array(list(pairs), np.int64), np.array(list(pairs.values()), np.int64)
+        slots = self._slot(keys)
+        while len(keys):  # a pair whose slot is taken tries the next one
+            free = self.keys[slots] == -1
+            self.keys[slots[free]] = keys[free]
+            placed = self.keys[slots] == keys
+            self.ranks[slots[placed]] = ranks[placed]
+            keys, ranks, slots = keys[~placed], ranks[~placed], self._next(slots[~placed])
+
+    @staticmethod
+    def _slot(keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+
+    @staticmethod
+    def _next(slots: np.ndarray) -> np.ndarray:
+        return slots + 1 & (1 << SLOT_BITS) - 1
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        key = left << 32 | right
-        at = np.searchsorted(self.keys, key)
-        return self.ranks[np.where(self.keys[np.minimum(at, len(self.keys) - 1)] == key, at, -1)]
+        keys = left << 32 | right
+        slots = self._slot(keys)
+        there = self.keys[slots]
+        ranks = np.where(there == keys, self.ranks[slots], NO_RANK)
+        open_ = np.flatnonzero((there != keys) & (there != -1))
+        while len(open_):
+            slots[open_] = self._next(slots[open_])
+            there = self.keys[slots[open_]]
+            same = there == keys[open_]
+            ranks[open_[same]] = self.ranks[slots[open_[same]]]
+            open_ = open_[~same & (there != -1)]
+        return ranks
 
     def fold(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of byte strings, end to end, and where each string's ids begin.

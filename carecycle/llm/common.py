@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecycle.session import new_run_dir
-
 #: A word is a run of anything but the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -15,18 +13,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once as Parquet to the shared folder and read back.
-
-    Cuts the lineage so that no later step repeats the work, survives lost
-    executors, and gives the planner the real size of the data, which decides
-    whether a join may broadcast it.
-    """
-    path = f"{new_run_dir(df.sparkSession, label)}/data"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def fold_of(key: Column | str, folds: int) -> Column:
     """A fixed fold number 0..folds-1 of a row, from the CRC-32 of its key as text."""
     key = F.col(key) if isinstance(key, str) else key

@@ -34,6 +34,12 @@ def starts_of(size: int, offsets: np.ndarray) -> np.ndarray:
     return first[:size]
 
 
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Marks the bytes of words, and the first byte of each word."""
+    solid = ~_IS_SPACE[data]
+    return solid, solid & (starts_of(len(data), offsets) | ~np.concatenate(([False], solid[:-1])))
+
+
 def split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The words (runs of anything but ASCII white space) of all texts, and each text's first word.
 
@@ -42,12 +48,10 @@ def split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.nda
     """
     if not len(data):
         return pa.array([], pa.large_string()), np.zeros(len(offsets), np.int64)
-    solid = ~_IS_SPACE[data]
-    begins = solid & (starts_of(len(data), offsets) | ~np.concatenate(([False], solid[:-1])))
+    solid, begins = word_starts(data, offsets)
     kept = np.concatenate(([0], np.cumsum(solid)))
     starts = np.flatnonzero(begins)
-    words = as_strings(data[solid], np.append(kept[starts], kept[-1]))
-    return words, np.searchsorted(starts, offsets)
+    return as_strings(data[solid], np.append(kept[starts], kept[-1])), np.searchsorted(starts, offsets)
 
 
 def code_points(data: np.ndarray, starts: np.ndarray) -> np.ndarray:

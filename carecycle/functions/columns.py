@@ -21,8 +21,8 @@ CLAIM_PATH_TAGS = [("hospital1", "hosa"), ("hospital2", "hosb")]
 # The bronze claim tags above, as EMR hospital codes.
 CLAIM_TAG_TO_SOURCE = {"hosa": "hos-a", "hosb": "hos-b"}
 
-_PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def col_of(c: str | Column) -> Column:
@@ -50,14 +50,14 @@ def provider_key(id_col: str | Column, source_col: str | Column = "datasource",
 
 
 def money(c: str | Column) -> Column:
-    """A double amount as decimal(18,2), rounded half up."""
-    return col_of(c).cast(MONEY)
+    """A double amount as decimal(18,2), rounded half up; NULL if it is too large."""
+    return col_of(c).try_cast(MONEY)
 
 
 def money_text(c: str | Column) -> Column:
-    """Plain decimal text (``-12.5``) as decimal(18,2); anything else NULL."""
+    """Plain decimal text (``-12.5``) as decimal(18,2), rounded half up; anything else, or too large, NULL."""
     c = col_of(c)
-    return F.when(c.rlike(_PLAIN_DECIMAL), c.try_cast("decimal(38,10)").cast(MONEY))
+    return F.when(c.rlike(_PLAIN_DECIMAL), c.try_cast(MONEY))
 
 
 def date_text(c: str | Column) -> Column:
@@ -118,12 +118,3 @@ def as_date(value) -> date:
 
 def ts_lit(value) -> Column:
     return F.lit(as_timestamp(value)).cast("timestamp")
-
-
-def greatest_row(cols: list[str]) -> Column:
-    """A struct of the columns in order; its max is the greatest row, NULL lowest."""
-    return F.struct(*[F.col(c) for c in cols])
-
-
-def null_safe_differs(left: Column, right: Column) -> Column:
-    return ~left.eqNullSafe(right)

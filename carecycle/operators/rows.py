@@ -1,41 +1,11 @@
-"""Row-level building blocks shared by the jobs: typing, flags, audit stamps, previews."""
+"""Row-level building blocks shared by the jobs."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from carecycle.functions.columns import ts_lit
-
-
-def cast_to_schema(df: DataFrame, schema: StructType) -> tuple[DataFrame, Column]:
-    """Columns cast to the schema's types with ``try_cast``, and a "cast failed" flag.
-
-    A value that is non-NULL before and NULL after its cast failed; the flag
-    is true when any column failed, so the caller can quarantine the row.
-    """
-    failed = None
-    casts = {}
-    for field in schema.fields:
-        src = F.col(field.name)
-        cast = src.try_cast(field.dataType)
-        casts[field.name] = cast
-        f = src.isNotNull() & cast.isNull()
-        failed = f if failed is None else failed | f
-    return df.withColumns(casts), (failed if failed is not None else F.lit(False))
-
-
-def flag_quarantine(df: DataFrame, rules: Sequence[Column],
-                    column: str = "is_quarantined") -> DataFrame:
-    """Adds a never-NULL flag that is true when any rule holds; rows are kept."""
-    cond = None
-    for rule in rules:
-        r = F.coalesce(rule, F.lit(False))
-        cond = r if cond is None else cond | r
-    return df.withColumn(column, cond if cond is not None else F.lit(False))
 
 
 def current_clean(df: DataFrame, current_col: str | None = "is_current",
@@ -49,34 +19,11 @@ def current_clean(df: DataFrame, current_col: str | None = "is_current",
     return out
 
 
-def stamp_audit(df: DataFrame, columns: Sequence[str], run_ts) -> DataFrame:
-    """Audit time columns set to the one run time of the job."""
-    ts = ts_lit(run_ts)
-    return df.withColumns({c: ts for c in columns})
-
-
-def filter_source(df: DataFrame, datasource: str) -> DataFrame:
-    return df.where(F.col("datasource") == datasource)
-
-
-def union_by_position(first: DataFrame, *others: DataFrame) -> DataFrame:
-    """``UNION ALL``: columns matched by position, named after the first input."""
-    out = first
-    for o in others:
-        out = out.union(o)
-    return out
-
-
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Conform source column names to the common model in one projection."""
     return df.select(*[F.col(c).alias(mapping.get(c, c)) for c in df.columns])
 
 
-def quarantine_review(df: DataFrame, column: str = "is_quarantined") -> DataFrame:
-    """Quarantined rows first, for a data steward's review."""
-    return df.orderBy(F.col(column).desc_nulls_last())
-
-
 def preview(df: DataFrame, n: int = 10, order_by: Sequence[str] | None = None) -> DataFrame:
     """The first ``n`` rows in ``order_by`` order (a distributed top-k), or any ``n``."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)

@@ -14,6 +14,7 @@ an error instead of looping.
 from __future__ import annotations
 
 import uuid
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from carecycle.operators.rows import preview
 from carecycle.operators.versions import latest_per_key
 from carecycle.plans import entities as E
 from carecycle.plans.gold import build_dim_providers
-from carecycle.session import new_run_dir
+from carecycle.session import new_run_dir, written
 from carecycle.sources.storage import TableStore
 from carecycle.sources.tables import read_table
 
@@ -78,6 +79,10 @@ def _view(df: DataFrame, label: str) -> str:
     return name
 
 
+ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
+_row_limit_lifted = Lock()
+
+
 def icd_paths(spark: SparkSession, nodes: DataFrame) -> DataFrame:
     """Every root-to-node path: ``root_url, node_url, parent_url, depth``.
 
@@ -90,18 +95,24 @@ def icd_paths(spark: SparkSession, nodes: DataFrame) -> DataFrame:
     listed = nodes.select(F.explode("child").alias("url")).distinct()
     roots = nodes.select("url").join(listed, "url", "left_anti")
     e, r = _view(edges, "icd_edges"), _view(roots, "icd_roots")
-    paths = spark.sql(f"""
+    walk = f"""
         WITH RECURSIVE walk(root_url, node_url, parent_url, depth) AS (
           SELECT url, url, CAST(NULL AS STRING), 0 FROM {r}
           UNION ALL
           SELECT w.root_url, e.node_url, e.parent_url, w.depth + 1
           FROM walk w JOIN {e} e ON e.parent_url = w.node_url
         )
-        SELECT root_url, node_url, parent_url, CAST(depth AS INT) AS depth FROM walk""")
-    # The query has captured both views' plans; the names are no longer needed.
-    spark.catalog.dropTempView(e)
-    spark.catalog.dropTempView(r)
-    return paths
+        SELECT root_url, node_url, parent_url, CAST(depth AS INT) AS depth FROM walk"""
+    # A hierarchy may have any number of paths; the walk runs here, once, while no row limit holds.
+    with _row_limit_lifted:
+        limit = spark.conf.get(ROW_LIMIT)
+        spark.conf.set(ROW_LIMIT, "-1")
+        try:
+            return written(spark.sql(walk), "icd-paths")
+        finally:
+            spark.conf.set(ROW_LIMIT, limit)
+            spark.catalog.dropTempView(e)
+            spark.catalog.dropTempView(r)
 
 
 def icd_hierarchy_paths(spark: SparkSession, root: str) -> DataFrame:

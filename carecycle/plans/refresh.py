@@ -84,11 +84,16 @@ def refresh(spark: SparkSession, root: str, store: TableStore, run_ts=DEFAULT_RU
     departments = _bronze_union(store, entries, "departments")
 
     def silver_patients() -> None:
-        hosa = [e for e in entries if e.table == "patients" and e.datasource == "hos-a"]
-        hosb = [e for e in entries if e.table == "patients" and e.datasource == "hos-b"]
-        if hosa and hosb:
-            raw = E.raw_patients(store.read("bronze", ingest.bronze_name(hosa[0])),
-                                 store.read("bronze", ingest.bronze_name(hosb[0])))
+        def extracted(hospital: str, table: str) -> DataFrame:
+            """All active extracts of a hospital's patients; no rows if it has none."""
+            found = read(table).limit(0)
+            for e in entries:
+                if e.table == "patients" and e.datasource == hospital:
+                    found = found.unionByName(store.read("bronze", ingest.bronze_name(e)).select(*found.columns))
+            return found
+
+        if any(e.table == "patients" for e in entries):
+            raw = E.raw_patients(extracted("hos-a", "patients_hosa"), extracted("hos-b", "patients_hosb"))
             store.publish(E.merge_patient_history(store.read("silver", "patients"), raw),
                           "silver", "patients")
 

@@ -91,3 +91,9 @@ def test_patient_history_is_the_same_in_any_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == shifted
+
+
+def test_amounts_too_large_for_money_are_null_and_stop_nothing(spark):
+    row = spark.sql("SELECT '99999999999999999999' AS t, 1e30D AS d, '0.00499999999995' AS small, '1.5\n' AS line"
+                    ).select(C.money_text("t"), C.money("d"), C.money_text("small"), C.money_text("line")).first()
+    assert (row[0], row[1], row[3]) == (None, None, None) and str(row[2]) == "0.00"

@@ -20,7 +20,7 @@ Scale notes
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -130,3 +130,31 @@ def merge_history(history: DataFrame, history_rows: DataFrame, new_rows: DataFra
     nulls = (history.where(F.col(key).isNull())
              .unionByName(rebuilt.where(F.col(key).isNull())).dropDuplicates())
     return kept.unionByName(rebuilt.where(F.col(key).isNotNull())).unionByName(nulls)
+
+
+def add_versions(history: DataFrame, new: DataFrame, key: str, insert_col: str, modify_col: str,
+                 current_col: str = "is_current",
+                 starts: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """A history with the versions of another one added, each in its place in time.
+
+    Both have one version per key and insertion time; where they share one, that
+    of ``new`` stays, so adding the same versions again changes nothing. ``starts``
+    may drop versions that do not differ from the one before them. Only keys
+    present in ``new`` are renewed; rows with a NULL key are kept once each.
+    """
+    keyed = new.where(F.col(key).isNotNull())
+    touched = keyed.select(key).distinct()
+    earlier = (history.join(touched, key, "left_semi")
+               .join(keyed.select(key, insert_col), [key, insert_col], "left_anti"))
+    versions = earlier.unionByName(keyed)
+    if starts is not None:
+        versions = starts(versions)
+    following = F.lead(insert_col).over(Window.partitionBy(key).orderBy(insert_col))
+    renewed = (versions.withColumn("_next", following)
+               .withColumn(modify_col, F.coalesce("_next", insert_col))
+               .withColumn(current_col, F.col("_next").isNull()))
+    others = history.where(F.col(key).isNotNull()).join(touched, key, "left_anti")
+    unkeyed = (history.where(F.col(key).isNull())
+               .unionByName(new.where(F.col(key).isNull())).dropDuplicates())
+    return (renewed.select(*history.columns).unionByName(others).unionByName(unkeyed)
+            .select(*history.columns))

@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 from carecycle.functions.columns import MONEY, as_date, ts_lit
 from carecycle.operators.merge import upsert_codes
 from carecycle.operators.rows import preview
-from carecycle.operators.versions import latest_per_key
+from carecycle.operators.versions import add_versions, latest_per_key
 from carecycle.plans import entities as E
 from carecycle.plans.gold import build_dim_providers
 from carecycle.session import new_run_dir, written
@@ -70,7 +70,8 @@ def icd_nodes(responses: DataFrame) -> DataFrame:
         "url", F.col("doc.code").alias("code"),
         F.col("doc.title").isNotNull().alias("has_title"),
         F.col("doc.title").getField("@value").alias("title"),
-        F.col("doc.child").alias("child"))
+        F.col("doc.child").alias("child"),
+        F.array_contains(F.json_object_keys("body"), "child").alias("has_child_key"))
 
 
 def _view(df: DataFrame, label: str) -> str:
@@ -148,7 +149,7 @@ def build_icd_extract(spark: SparkSession, responses: DataFrame,
     """Leaf-code rows reached from the roots, and the listed child URLs never fetched.
 
     Raises ``IncompleteHierarchy`` if a reached child URL has only failed
-    responses. Leaves are nodes with no child list, a code and a title.
+    responses. Leaves are nodes with no ``child`` key, a code and a title.
     """
     nodes = icd_nodes(responses)
     paths = icd_paths(spark, nodes)
@@ -157,7 +158,7 @@ def build_icd_extract(spark: SparkSession, responses: DataFrame,
         raise IncompleteHierarchy("reachable diagnosis-code URLs whose fetches all failed")
     day = F.lit(as_date(run_date))
     leaves = (paths.join(nodes.withColumnRenamed("url", "node_url"), "node_url")
-              .where(F.col("child").isNull() & F.col("code").isNotNull() & F.col("has_title")))
+              .where(~F.col("has_child_key") & F.col("code").isNotNull() & F.col("has_title")))
     rows = leaves.select(F.col("code").alias("icd_code"), F.lit(ICD_CODE_TYPE).alias("icd_code_type"),
                          F.col("title").alias("code_description"),
                          day.alias("inserted_date"), day.alias("updated_date"),
@@ -183,7 +184,7 @@ def icd_code_extract(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE,
         return spark.createDataFrame([], ICD_EXTRACT_SCHEMA)
     store.append(rows, "bronze", "icd_codes")
     store.publish(skipped, "bronze", "icd_skipped_urls")
-    return store.read_appended("bronze", "icd_codes")
+    return store.read("bronze", "icd_codes")
 
 
 def build_silver_icd_codes(extract: DataFrame) -> DataFrame:
@@ -339,21 +340,30 @@ def build_npi_history(responses: DataFrame) -> DataFrame:
     """
     obs = registry_observations(responses).withColumn("day", E.utc_date("fetched_at"))
     daily = latest_per_key(obs, ["npi_id", "day"], ["fetched_at"], ["body", *REGISTRY_FIELDS])
-    w = Window.partitionBy("npi_id").orderBy("day")
-    changed = None
-    for c in REGISTRY_FIELDS:
-        diff = ~F.col(c).eqNullSafe(F.lag(c).over(w))
-        changed = diff if changed is None else changed | diff
-    starts = (daily.withColumn("_first", F.row_number().over(w) == 1)
-              .withColumn("_changed", changed)
-              .where(F.col("_first") | F.col("_changed")))
-    nxt = F.lead("day").over(w)
-    return starts.select(
+    nxt = F.lead("day").over(Window.partitionBy("npi_id").orderBy("day"))
+    return changed_observations(daily, "day").select(
         "npi_id", *REGISTRY_FIELDS, F.col("day").alias("refreshed_at"),
         F.col("day").alias("inserted_date"), F.coalesce(nxt, F.col("day")).alias("modified_date"),
         nxt.isNull().alias("is_current"))
 
 
+def changed_observations(observations: DataFrame, day: str) -> DataFrame:
+    """Observations whose fields differ from those of the day before, and the first of each number."""
+    w = Window.partitionBy("npi_id").orderBy(day)
+    fields = F.struct(*REGISTRY_FIELDS)
+    return (observations.withColumn("_starts", ~fields.eqNullSafe(F.lag(fields).over(w)))
+            .where("_starts").drop("_starts"))
+
+
+def merge_npi_history(history: DataFrame | None, responses: DataFrame) -> DataFrame:
+    """Merge newly landed registry responses into a registry history."""
+    new = build_npi_history(responses)
+    if history is None:
+        return new
+    return add_versions(history, new, "npi_id", "inserted_date", "modified_date",
+                        starts=lambda versions: changed_observations(versions, "inserted_date"))
+
+
 def silver_npi(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Write the registry history to silver."""
     store = store or TableStore(spark, new_run_dir(spark, "silver_npi"))

@@ -20,7 +20,7 @@ from carecycle.functions.columns import (
 )
 from carecycle.operators.rows import rename_columns
 from carecycle.operators.versions import (
-    current_and_unkeyed, history_from_batches, latest_per_key, merge_history,
+    add_versions, current_and_unkeyed, history_from_batches, latest_per_key, merge_history,
 )
 from carecycle.sources.tables import read_table
 
@@ -398,6 +398,18 @@ def claim_history_of(raw: DataFrame) -> DataFrame:
     return conform_claims(hist).select(*CLAIM_HISTORY)
 
 
+def merge_claim_history(history: DataFrame | None, raw: DataFrame) -> DataFrame:
+    """Merge landed claims (``raw_claims`` form) into a claim history.
+
+    The history keeps typed values, not the landed text, so of two loads that
+    hold a claim with the same modification date the later load counts.
+    """
+    new = claim_history_of(raw)
+    if history is None:
+        return new
+    return add_versions(history, new, "ClaimID", "audit_insertdate", "audit_modifieddate")
+
+
 def current_claim_versions(spark: SparkSession, root: str) -> DataFrame:
     """Current versions of the claim history, NULL-key rows included."""
     cur = current_and_unkeyed(claims(spark, root), "ClaimID", "_batch", [],

@@ -41,7 +41,7 @@ def emr_full_reload(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS,
     source_for = ingest.emr_source(lambda name: read_table(spark, root, name))
     ingest.run_ingest(spark, read_table(spark, root, "load_config"), source_for, store, run_ts,
                       full_reload=True)
-    return store.read_appended("audit", "load_logs", ingest.AUDIT_SCHEMA)
+    return store.read("audit", "load_logs", ingest.AUDIT_SCHEMA)
 
 
 def claims_landing_to_bronze(spark: SparkSession, root: str,

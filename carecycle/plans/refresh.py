@@ -21,7 +21,8 @@ from carecycle.plans import entities as E
 from carecycle.session import new_run_dir
 from carecycle.sources import ingest, landing
 from carecycle.sources.storage import TableStore
-from carecycle.sources.tables import read_table
+from carecycle.sources.tables import RAW_SCHEMAS, read_table
+from carecycle.streaming.jobs import read_sink
 
 DEFAULT_RUN_TS = "2025-01-01T00:00:00+00:00"
 
@@ -36,7 +37,7 @@ def _bronze_union(store: TableStore, config_entries: list[ingest.LoadEntry],
         return None
     out = frames[0]
     for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
+        out = out.unionByName(f)
     return out
 
 
@@ -99,6 +100,9 @@ def refresh(spark: SparkSession, root: str, store: TableStore, run_ts=DEFAULT_RU
 
     def silver_encounters() -> None:
         enc = _bronze_union(store, entries, "encounters")
+        if store.exists(store.path("bronze", "encounters_stream")):
+            streamed = read_sink(store, "encounters_stream", RAW_SCHEMAS["encounters"])
+            enc = streamed if enc is None else enc.unionByName(streamed)
         if enc is not None:
             store.publish(E.merge_encounter_history(store.read("silver", "encounters"), enc),
                           "silver", "encounters")
@@ -113,7 +117,9 @@ def refresh(spark: SparkSession, root: str, store: TableStore, run_ts=DEFAULT_RU
 
     def silver_claims() -> None:
         claims = store.read("bronze", "claims")
-        store.publish(E.claim_history_of(E.raw_claims_from_bronze(claims)), "silver", "claims")
+        claims = claims.unionByName(read_sink(store, "claims_stream", claims.schema))
+        store.publish(E.merge_claim_history(store.read("silver", "claims"), E.raw_claims_from_bronze(claims)),
+                      "silver", "claims")
 
     def silver_icd() -> None:
         icd_batch = codesets.build_silver_icd_codes(store.read("bronze", "icd_codes_extract"))
@@ -125,10 +131,11 @@ def refresh(spark: SparkSession, root: str, store: TableStore, run_ts=DEFAULT_RU
         silver_patients, silver_encounters, silver_transactions, silver_claims, silver_icd,
         lambda: store.publish(silver.build_providers(providers), "silver", "providers"),
         lambda: store.publish(silver.build_departments(departments), "silver", "departments"),
-        lambda: store.publish(silver.build_cpt_codes(store.read("bronze", "cpt_codes"), run_ts),
+        lambda: store.publish(silver.merge_cpt_codes(store.read("silver", "cptcodes"),
+                                                     store.read("bronze", "cpt_codes"), run_ts),
                               "silver", "cptcodes"),
-        lambda: store.publish(codesets.build_npi_history(read("npi_responses")), "silver",
-                              "npi_extract"))
+        lambda: store.publish(codesets.merge_npi_history(store.read("silver", "npi_extract"),
+                                                         read("npi_responses")), "silver", "npi_extract"))
 
     # Silver to gold.
     def gold_fact() -> DataFrame:

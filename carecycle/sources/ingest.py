@@ -108,12 +108,12 @@ def bronze_name(entry: LoadEntry) -> str:
 
 
 def archive_previous(store: TableStore, entry: LoadEntry, run_ts: datetime) -> bool:
-    """Copy the current bronze extract of an entry to its dated archive folder."""
+    """Add the current bronze extract of an entry to the archive of the run's day."""
     previous = store.read("bronze", bronze_name(entry))
     if previous is None:
         return False
     stamp = f"{run_ts:%Y}/{run_ts:%m}/{run_ts:%d}"
-    store.publish(previous, "bronze", f"{entry.targetpath}/archive/{stamp}/{entry.table}")
+    store.append(previous, "bronze", f"{entry.targetpath}/archive/{stamp}/{entry.table}")
     return True
 
 
@@ -129,11 +129,10 @@ def run_ingest(spark: SparkSession, config: DataFrame,
     run_ts = as_timestamp(run_ts)
     entries = active_loads(config)
     if full_reload:
-        store.reset_appended("audit", "load_logs")
+        store.publish(spark.createDataFrame([], AUDIT_SCHEMA), "audit", "load_logs")
         marks: dict[tuple[str, str], date] = {}
     else:
-        log = audit if audit is not None else store.read_appended("audit", "load_logs",
-                                                                  AUDIT_SCHEMA)
+        log = audit if audit is not None else store.read("audit", "load_logs", AUDIT_SCHEMA)
         marks = last_watermarks(log)
 
     def load(entry: LoadEntry) -> tuple:
@@ -175,5 +174,5 @@ def emr_source(read: Callable[[str], DataFrame]) -> Callable[[LoadEntry], DataFr
 
 def seed_audit_log(store: TableStore, audit: DataFrame) -> None:
     """Start a store's audit log from an existing log table."""
-    if store.read_appended("audit", "load_logs") is None:
+    if store.read("audit", "load_logs") is None:
         store.append(audit.select(*[f.name for f in AUDIT_SCHEMA.fields]), "audit", "load_logs")

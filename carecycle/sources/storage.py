@@ -1,27 +1,30 @@
 """Bronze, silver and gold table storage on plain Parquet.
 
-A table is a folder; each replacement writes a complete new version into its
-own sub-folder ``v=<stamp>``, and readers take the newest version that Spark
-committed (its ``_SUCCESS`` marker exists). A reader therefore never sees a
-table empty or half-written, a failed write leaves the previous version
-readable, and a job may read a table and replace it in the same plan (the
-write goes to a different folder than the read).
-
-Append-only tables (the audit log, appended code extracts) keep every committed
-part folder and read them all.
+A table is a folder of committed writes, named by their time. A replacement
+(``v=<stamp>``) stands for the whole table; an addition (``part=<stamp>``) adds
+rows to what was there. Readers take the newest replacement and every addition
+after it, and only writes that Spark committed (their ``_SUCCESS`` marker
+exists). A reader therefore never sees a table empty or half-written, a failed
+write leaves the table as it was, and a job may read a table and replace it in
+the same plan.
+
+Batch jobs and streams write the same way, so each sees the rows of the other.
+A write that may be repeated after a failure, such as that of a micro-batch,
+carries a label of its own and is made once.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _stamp() -> str:
+def _stamp(once: str | None = None) -> str:
     now = datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f")
-    return f"{now}-{uuid.uuid4().hex[:8]}"
+    return f"{now}-{once or uuid.uuid4().hex[:8]}"
 
 
 class TableStore:
@@ -31,25 +34,11 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    # -- file system -------------------------------------------------------
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         jpath = jvm.org.apache.hadoop.fs.Path(path)
         return jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
-    def _committed(self, folder: str, prefix: str, committed_only: bool = True) -> list[str]:
-        fs, jpath = self._fs(folder)
-        if not fs.exists(jpath):
-            return []
-        names = []
-        for status in fs.listStatus(jpath):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(prefix):
-                marker = status.getPath().suffix("/_SUCCESS")
-                if not committed_only or fs.exists(marker):
-                    names.append(name)
-        return sorted(names, key=lambda n: n.split("=", 1)[1])
-
     def exists(self, path: str) -> bool:
         fs, jpath = self._fs(path)
         return fs.exists(jpath)
@@ -57,83 +46,57 @@ class TableStore:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    # -- replaced tables ---------------------------------------------------
-    def publish(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Write ``df`` as the new version of a table and return it read back."""
-        target = f"{self.path(layer, name)}/v={_stamp()}"
-        df.write.mode("errorifexists").parquet(target)
-        return self.spark.read.parquet(target)
+    def _writes(self, layer: str, name: str) -> list[str]:
+        """Folder names of a table's committed writes, oldest first."""
+        fs, jpath = self._fs(self.path(layer, name))
+        if not fs.exists(jpath):
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(jpath)
+                 if s.isDirectory() and s.getPath().getName().startswith(("v=", "part="))
+                 and fs.exists(s.getPath().suffix("/_SUCCESS"))]
+        return sorted(names, key=lambda n: n.split("=", 1)[1])
 
-    def latest_version(self, layer: str, name: str) -> str | None:
-        versions = self._committed(self.path(layer, name), "v=")
-        return f"{self.path(layer, name)}/{versions[-1]}" if versions else None
+    def _live(self, layer: str, name: str) -> list[str]:
+        """The newest replacement and the additions after it."""
+        writes = self._writes(layer, name)
+        replaced = [i for i, w in enumerate(writes) if w.startswith("v=")]
+        return writes[replaced[-1]:] if replaced else writes
 
-    def versions(self, layer: str, name: str) -> list[str]:
-        return [f"{self.path(layer, name)}/{v}" for v in self._committed(self.path(layer, name), "v=")]
-
-    def read(self, layer: str, name: str) -> DataFrame | None:
-        """The newest committed version, or None if the table was never written."""
-        latest = self.latest_version(layer, name)
-        return self.spark.read.parquet(latest) if latest else None
-
-    # -- versions labelled by a streaming micro-batch -----------------------
-    def batch_versions(self, layer: str, name: str) -> dict[int, str]:
-        """Committed versions written for micro-batches, by batch id."""
-        out = {}
-        for v in self._committed(self.path(layer, name), "v="):
-            label = v.split("=", 1)[1]
-            if label.startswith("batch-"):
-                out[int(label.split("-")[1])] = f"{self.path(layer, name)}/{v}"
-        return out
-
-    def publish_for_batch(self, df: DataFrame, layer: str, name: str, batch_id: int) -> None:
-        """Write the table version produced by micro-batch ``batch_id``.
-
-        A replayed batch whose version already committed is skipped, so a
-        restart after a failure applies every batch exactly once.
-        """
-        if batch_id in self.batch_versions(layer, name):
-            return
-        target = f"{self.path(layer, name)}/v=batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(target)
-
-    def read_before_batch(self, layer: str, name: str, batch_id: int) -> DataFrame | None:
-        """The table as it stood before micro-batch ``batch_id`` (None if empty)."""
-        earlier = [b for b in self.batch_versions(layer, name) if b < batch_id]
-        if not earlier:
-            return None
-        return self.spark.read.parquet(self.batch_versions(layer, name)[max(earlier)])
-
-    def read_latest_batch(self, layer: str, name: str) -> DataFrame | None:
-        versions = self.batch_versions(layer, name)
-        return self.spark.read.parquet(versions[max(versions)]) if versions else None
-
-    # -- append-only tables ------------------------------------------------
-    def append(self, df: DataFrame, layer: str, name: str) -> None:
-        df.write.mode("errorifexists").parquet(f"{self.path(layer, name)}/part={_stamp()}")
-
-    def read_appended(self, layer: str, name: str, schema=None) -> DataFrame | None:
-        folder = self.path(layer, name)
-        parts = self._committed(folder, "part=")
-        resets = self._committed(folder, "reset=", committed_only=False)
-        if resets:
-            last = resets[-1].split("=", 1)[1]
-            parts = [p for p in parts if p.split("=", 1)[1] > last]
-        if not parts:
-            if schema is None:
-                return None
-            return self.spark.createDataFrame([], schema)
-        paths = [f"{self.path(layer, name)}/{p}" for p in parts]
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(*paths)
-
-    def reset_appended(self, layer: str, name: str) -> None:
-        """Empty an append-only table by retiring its parts.
-
-        Parts are not deleted: a marker version folder records the reset and
-        readers ignore parts older than it.
+    def _write(self, df: DataFrame, layer: str, name: str, kind: str, once: str | None) -> str:
+        done = [w for w in self._writes(layer, name) if once and w.endswith(f"-{once}")]
+        target = f"{self.path(layer, name)}/{done[0] if done else f'{kind}={_stamp(once)}'}"
+        if not done:
+            df.write.mode("errorifexists").parquet(target)
+        return target
+
+    def publish(self, df: DataFrame, layer: str, name: str, once: str | None = None) -> DataFrame:
+        """Replace a table by ``df`` and return it read back; a write labelled ``once`` is not repeated."""
+        return self.spark.read.parquet(self._write(df, layer, name, "v", once))
+
+    def append(self, df: DataFrame, layer: str, name: str, once: str | None = None) -> None:
+        """Add the rows of ``df`` to a table; a write labelled ``once`` is not repeated."""
+        self._write(df, layer, name, "part", once)
+
+    def compact(self, layer: str, name: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace a table's writes so far by ``merge`` of their rows; later additions stay.
+
+        The result takes the place of the newest write it covers, so no other job
+        may be in the middle of an addition that began before that one.
         """
-        fs, jpath = self._fs(f"{self.path(layer, name)}/reset={_stamp()}")
-        fs.mkdirs(jpath)
+        live = self._live(layer, name)
+        if len(live) > 1:
+            label = live[-1].split("=", 1)[1]
+            merge(self.read(layer, name)).write.mode("errorifexists").parquet(
+                f"{self.path(layer, name)}/v={label}-merged")
+
+    def versions(self, layer: str, name: str) -> list[str]:
+        """Paths of all committed replacements, oldest first."""
+        return [f"{self.path(layer, name)}/{w}" for w in self._writes(layer, name) if w.startswith("v=")]
+
+    def read(self, layer: str, name: str, schema=None) -> DataFrame | None:
+        """The rows of a table. One never written is None, or has no rows if ``schema`` is given."""
+        live = self._live(layer, name)
+        if not live:
+            return None if schema is None else self.spark.createDataFrame([], schema)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*[f"{self.path(layer, name)}/{w}" for w in live])

@@ -6,14 +6,15 @@ restart resumes where it stopped:
 
 * ``claims_to_bronze`` and ``encounters_dedup`` append to bronze through
   Spark's file sink, whose commit log makes the output exactly-once.
-* ``claim_status``, ``transaction_daily_totals`` and ``patient_history``
-  maintain tables with ``foreachBatch``: each micro-batch reads the table as
-  it stood before the batch, merges the batch in and writes a new table
-  version labelled with the batch id. A replayed batch whose version already
-  committed is skipped, so no update is lost or applied twice.
-
-Merged state is rewritten per micro-batch on plain Parquet; with a table
-format that supports row-level merges the same batch logic feeds a MERGE.
+* ``claim_status`` and ``transaction_daily_totals`` add each micro-batch's own
+  latest rows to a table, and its readers pick the latest of every key.
+  ``compact_current`` merges the additions from time to time.
+* ``patient_history`` merges each micro-batch into the silver table that the
+  batch jobs read and write.
+
+Writes carry the stream's id and the batch number. A replayed batch that was
+committed is skipped, and a stream started anew with another checkpoint counts
+as another stream, so no update is lost or applied twice.
 """
 
 from __future__ import annotations
@@ -78,9 +79,17 @@ def encounters_dedup(stream: DataFrame, store: TableStore, checkpoint: str,
     return _run(writer, available_now)
 
 
-def read_sink(store: TableStore, name: str) -> DataFrame:
-    """A file-sink folder read through its commit log (committed batches only)."""
-    return store.spark.read.parquet(store.path("bronze", name))
+def read_sink(store: TableStore, name: str, schema: str | None = None) -> DataFrame:
+    """A file-sink folder read through its commit log (committed batches only).
+
+    With a schema, a folder that no stream has written yet has no rows.
+    """
+    path = store.path("bronze", name)
+    if schema is None:
+        return store.spark.read.parquet(path)
+    if not store.exists(path):
+        return store.spark.createDataFrame([], schema)
+    return store.spark.read.schema(schema).parquet(path)
 
 
 # ------------------------------------------------------- merged state tables
@@ -88,20 +97,26 @@ def read_sink(store: TableStore, name: str) -> DataFrame:
 _CLAIM_STATE = ["ClaimID", "_batch", *E._CLAIM_ROW, "datasource"]
 
 
-def _merge_latest_claims(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    rows = E.raw_claims(batch).where(F.col("ClaimID").isNotNull() & F.col("_batch").isNotNull())
-    rows = rows.select(*_CLAIM_STATE)
-    both = rows if state is None else state.select(*_CLAIM_STATE).unionByName(rows)
-    return latest_per_key(both, ["ClaimID"], ["_batch"], _CLAIM_STATE[1:])
+def _write_label(batch: DataFrame, batch_id: int) -> str:
+    """The stream, which keeps its id as long as its checkpoint, and the batch."""
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+
+
+def keyed_claims(landed: DataFrame) -> DataFrame:
+    rows = E.raw_claims(landed).where(F.col("ClaimID").isNotNull() & F.col("_batch").isNotNull())
+    return rows.select(*_CLAIM_STATE)
+
+
+def latest_claims(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, ["ClaimID"], ["_batch"], _CLAIM_STATE[1:])
 
 
 def claim_status(stream: DataFrame, store: TableStore, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
     """Keep the current version of every claim as claim files stream in."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        state = store.read_before_batch("state", "claims_current", batch_id)
-        store.publish_for_batch(_merge_latest_claims(state, batch), "state", "claims_current",
-                                batch_id)
+        store.append(latest_claims(keyed_claims(batch)), "state", "claims_current",
+                     _write_label(batch, batch_id))
 
     writer = (stream.writeStream.foreachBatch(apply)
               .option("checkpointLocation", checkpoint))
@@ -110,7 +125,7 @@ def claim_status(stream: DataFrame, store: TableStore, checkpoint: str,
 
 def claim_status_table(store: TableStore) -> DataFrame:
     """Latest status and amounts of every current, unquarantined claim."""
-    state = store.read_latest_batch("state", "claims_current")
+    state = latest_claims(store.read("state", "claims_current"))
     cur = E.conform_claims(state).where(~F.col("is_quarantined"))
     return cur.select("ClaimID", "datasource", "ClaimStatus", "ClaimAmount", "PaidAmount",
                       "SRC_ModifiedDate")
@@ -121,31 +136,34 @@ _TXN_STATE = ["SRC_TransactionID", "datasource", *[c for c in E._TRANSACTION_ROW
                                                                 "datasource")]]
 
 
+def latest_transactions(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, ["SRC_TransactionID", "datasource"], ["ModifiedDate"], _TXN_STATE)
+
+
 def transaction_daily_totals(stream: DataFrame, store: TableStore, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
-    """Keep per-hospital daily totals of the current version of every charge line.
-
-    Each micro-batch merges its rows into the current-version table (a later
-    version replaces the earlier one), then re-aggregates the totals from it.
-    """
+    """Keep the current version of every charge line, from which daily totals are summed."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        state = store.read_before_batch("state", "transactions_current", batch_id)
         rows = (batch.select(*E.TRANSACTION_RAW)
                 .withColumnRenamed("TransactionID", "SRC_TransactionID")
                 .where(F.col("SRC_TransactionID").isNotNull() & F.col("datasource").isNotNull()
                        & F.col("ModifiedDate").isNotNull()).select(*_TXN_STATE))
-        both = rows if state is None else state.select(*_TXN_STATE).unionByName(rows)
-        merged = latest_per_key(both, ["SRC_TransactionID", "datasource"], ["ModifiedDate"],
-                                _TXN_STATE)
-        store.publish_for_batch(merged, "state", "transactions_current", batch_id)
+        store.append(latest_transactions(rows), "state", "transactions_current",
+                     _write_label(batch, batch_id))
 
     writer = (stream.writeStream.foreachBatch(apply)
               .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
 
 
+def compact_current(store: TableStore) -> None:
+    """Merge the additions to the current claims and charge lines; run it between two batches."""
+    store.compact("state", "claims_current", latest_claims)
+    store.compact("state", "transactions_current", latest_transactions)
+
+
 def daily_totals_table(store: TableStore) -> DataFrame:
-    state = store.read_latest_batch("state", "transactions_current")
+    state = latest_transactions(store.read("state", "transactions_current"))
     lines = (E.conform_transactions(state).where(~F.col("is_quarantined")
                                                  & F.col("ServiceDate").isNotNull()))
     return (lines.groupBy("datasource", "ServiceDate")
@@ -174,14 +192,14 @@ def patient_history(stream_a: DataFrame, stream_b: DataFrame, store: TableStore,
     both = a.unionByName(b)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        history = store.read_before_batch("silver", "patients", batch_id)
-        store.publish_for_batch(merge_patient_history(history, batch), "silver", "patients",
-                                batch_id)
+        history = store.read("silver", "patients")
+        store.publish(merge_patient_history(history, batch), "silver", "patients",
+                      _write_label(batch, batch_id))
 
     writer = (both.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
 
 
 def patient_history_table(store: TableStore) -> DataFrame:
-    return store.read_latest_batch("silver", "patients")
+    return store.read("silver", "patients")
 

@@ -63,10 +63,19 @@ def test_second_run_archives_and_copies_from_the_new_watermark(spark, tmp_path):
     assert {r.tablename: r.numberofrowscopied for r in second.collect()}["dbo.transactions"] == 1
     archived = store.read("bronze", "hospital_a/archive/2024/11/23/transactions")
     assert archived.count() == 3
-    log = store.read_appended("audit", "load_logs")
+    log = store.read("audit", "load_logs")
     assert log.where(F.col("tablename") == "dbo.transactions").count() == 2
 
 
+def test_two_runs_on_one_day_leave_two_readable_archives(spark, tmp_path):
+    root = _folder(spark, tmp_path, [])
+    store = TableStore(spark, str(tmp_path / "store"))
+    for hour in (8, 10, 12):
+        ingestion.emr_ingest_run(spark, root, run_ts=f"2024-11-22T{hour:02}:00:00+00:00", store=store)
+    # The first extract had three lines, the second the one modified on the day of the first load.
+    assert store.read("bronze", "hospital_a/archive/2024/11/22/transactions").count() == 3 + 1
+
+
 def test_full_reload_empties_the_log_and_loads_everything(spark, tmp_path):
     logs = [{"data_source": "hos-a", "tablename": "dbo.transactions", "numberofrowscopied": 1,
              "watermarkcolumnname": "ModifiedDate",
@@ -89,7 +98,7 @@ def test_a_failed_write_appends_no_audit_row(spark, tmp_path):
         ingest.run_ingest(spark, config, broken_source, store, "2024-11-22")
     except RuntimeError:
         pass
-    assert store.read_appended("audit", "load_logs") is None
+    assert store.read("audit", "load_logs") is None
 
 
 def test_csv_landing_reads_strings_by_header_and_keeps_the_path(spark, tmp_path):

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from carecycle.sources.storage import TableStore
 from carecycle.streaming import jobs
 from conftest import data_dir
+from tables import day, write_tables
 
 
 def _land_in_parts(src: str, folder, parts: int) -> list[str]:
@@ -46,17 +50,43 @@ def test_claims_stream_restarts_without_losing_or_repeating_rows(spark, tmp_path
     assert got == spark.read.parquet(f"{root}/claims.parquet").count()
 
 
-def test_claim_status_batch_replay_is_applied_once(spark, tmp_path):
-    root = data_dir("sf0.001")
+def test_a_write_with_a_label_is_made_once_and_compaction_keeps_the_latest_rows(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    claims = jobs.keyed_claims(spark.read.parquet(f"{data_dir('sf0.001')}/claims.parquet"))
+    expected = jobs.latest_claims(claims).count()
+    for label in ["stream-0", "stream-0", "stream-10", "other-0"]:
+        store.append(claims, "state", "claims_current", label)
+    assert store.read("state", "claims_current").count() == 3 * claims.count()
+    jobs.compact_current(store)
+    assert store.read("state", "claims_current").count() == expected
+    store.append(claims, "state", "claims_current", "stream-10")
+    assert store.read("state", "claims_current").count() == expected
+
+
+def test_streams_with_new_checkpoints_and_refreshes_see_each_others_patients(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
-    batch = spark.read.parquet(f"{root}/claims.parquet")
-    first = jobs._merge_latest_claims(None, batch)
-    store.publish_for_batch(first, "state", "claims_current", 0)
-    # A replay of batch 0 after a restart must not write a second version.
-    store.publish_for_batch(jobs._merge_latest_claims(None, batch), "state", "claims_current", 0)
-    assert list(store.batch_versions("state", "claims_current")) == [0]
-    again = jobs._merge_latest_claims(store.read_before_batch("state", "claims_current", 1), batch)
-    assert again.count() == first.count()
+    schema_b = spark.read.parquet(f"{data_dir('sf0.001')}/patients_hosb.parquet").schema
+    (tmp_path / "b").mkdir()
+
+    def land_and_stream(number: int) -> None:
+        # Made-up patients, each landed in a folder and read with a checkpoint of its own.
+        rows = write_tables(spark, tmp_path / f"landed{number}", {"patients_hosa": [
+            {"PatientID": f"P{number}", "FirstName": "Ann", "DOB": day("1980-01-01"),
+             "ModifiedDate": dt.datetime(2024, 1, number, tzinfo=dt.timezone.utc)}]})
+        a = jobs.read_stream(spark, f"{rows}/patients_hosa.parquet")
+        b = spark.readStream.schema(schema_b).parquet(str(tmp_path / "b"))
+        jobs.patient_history(a, b, store, str(tmp_path / f"ck{number}")).awaitTermination()
+
+    def keys() -> list[str]:
+        return sorted(r.SRC_PatientID for r in store.read("silver", "patients").collect())
+
+    land_and_stream(1)
+    assert keys() == ["P1"]
+    history = store.read("silver", "patients")
+    store.publish(history.unionByName(history.withColumns(
+        {"SRC_PatientID": F.lit("P2"), "PatientKey": F.lit("P2-hos-a")})), "silver", "patients")
+    land_and_stream(3)
+    assert keys() == ["P1", "P2", "P3"]
 
 
 def test_patient_history_stream_in_any_order_equals_the_batch_history(spark, tmp_path):

@@ -6,7 +6,8 @@ the same procedure and payer, or the procedure alone. Its robust z-score is
 ``(amount - median) / (1.4826 * MAD)`` of the chosen peer group (median
 absolute deviation; the mean absolute deviation stands in when the MAD is
 zero), and lines beyond ``threshold`` are flagged. A claim billed for a
-different amount than its charge line is flagged as well.
+different amount than its charge line is flagged as well, and so is a line of a
+procedure too rare to be judged.
 
 Medians and deviations come from mergeable quantile sketches per group, so a
 procedure that carries a large share of the lines costs one sketch per task.
@@ -31,18 +32,18 @@ THRESHOLD = 3.5
 QUANTILE_ACCURACY = 10_000
 
 
-def _group_stats(lines: DataFrame, cols: list[str], level: str) -> DataFrame:
+def _group_stats(lines: DataFrame, group: str, level: str) -> DataFrame:
     """Median, MAD and mean absolute deviation of ``charge_value`` per peer group."""
-    med = (lines.groupBy(*cols)
+    med = (lines.groupBy(group)
            .agg(F.count(F.lit(1)).alias("n"),
                 F.percentile_approx("charge_value", 0.5, QUANTILE_ACCURACY).alias("median")))
-    dev = (lines.join(med, cols)
+    dev = (lines.join(med, group)
            .withColumn("_abs", F.abs(F.col("charge_value") - F.col("median")))
-           .groupBy(*cols)
+           .groupBy(group)
            .agg(F.percentile_approx("_abs", 0.5, QUANTILE_ACCURACY).alias("mad"),
                 F.avg("_abs").alias("meanad")))
-    return (med.join(dev, cols)
-            .select(*cols, *[F.col(c).alias(f"{level}_{c}")
+    return (med.join(dev, group)
+            .select(group, *[F.col(c).alias(f"{level}_{c}")
                              for c in ("n", "median", "mad", "meanad")]))
 
 
@@ -51,11 +52,13 @@ def score_charges(lines: DataFrame, min_peers: int = MIN_PEERS,
     """Robust z-score of each line against its most specific peer group with enough lines.
 
     ``lines`` needs ``charge_value`` and the peer columns; NULL peer columns form
-    their own groups.
+    their own groups. A line without enough peers has no ``peer_level``.
     """
+    # A group is named by its columns as JSON, which leaves out the NULL ones, so groups join by equality.
+    lines = lines.withColumns({f"{level}_group": F.to_json(F.struct(*cols)) for level, cols in PEER_LEVELS})
     scored = lines
-    for level, cols in PEER_LEVELS:
-        scored = scored.join(_group_stats(lines, cols, level), cols, "left")
+    for level, _ in PEER_LEVELS:
+        scored = scored.join(_group_stats(lines, f"{level}_group", level), f"{level}_group", "left")
     chosen = None
     for level, _ in PEER_LEVELS:
         ok = F.col(f"{level}_n") >= min_peers
@@ -83,14 +86,14 @@ def score_charges(lines: DataFrame, min_peers: int = MIN_PEERS,
                        F.coalesce(F.abs(F.col("robust_z")) > threshold,
                                   pick("median").isNotNull() & (diff != 0)
                                   & scale.isNull() & F.col("peer_level").isNotNull())))
-    drop = [f"{level}_{s}" for level, _ in PEER_LEVELS for s in ("n", "median", "mad", "meanad")]
+    drop = [f"{level}_{s}" for level, _ in PEER_LEVELS for s in ("group", "n", "median", "mad", "meanad")]
     return out.drop(*drop)
 
 
 def charge_anomaly_detection(spark: SparkSession, root: str, min_peers: int = MIN_PEERS,
                              threshold: float = THRESHOLD) -> DataFrame:
     """Charge lines flagged for review, with their peer statistics and reason."""
-    fact = E.with_fact_keys(E.fact_rows(spark, root))
+    fact = E.with_fact_keys(E.fact_rows(spark, root, "ProcedureCode"))
     charges = (fact.where(F.lower(F.trim(F.col("AmountType"))) == "charge")
                .where(F.col("Amount").isNotNull() & F.col("ProcedureCode").isNotNull())
                .select("TransactionID", "SRC_TransactionID", "datasource", "ProcedureCode",
@@ -107,10 +110,10 @@ def charge_anomaly_detection(spark: SparkSession, root: str, min_peers: int = MI
     joined = scored.join(claims, (scored["SRC_TransactionID"] == claims["_txn"])
                          & (scored["datasource"] == claims["_src"]), "left")
     mismatch = F.coalesce(F.col("claim_amount") != F.col("Amount"), F.lit(False))
-    reason = (F.when(F.col("amount_outlier") & mismatch, "amount_outlier;claim_mismatch")
-              .when(F.col("amount_outlier"), "amount_outlier")
-              .when(mismatch, "claim_mismatch"))
-    return (joined.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    reason = F.concat_ws(";", F.when(F.col("amount_outlier"), "amount_outlier"),
+                         F.when(mismatch, "claim_mismatch"),
+                         F.when(F.col("peer_level").isNull(), "too_few_peers"))
+    return (joined.withColumn("reason", reason).where(F.col("reason") != "")
             .select("TransactionID", "datasource", "ProcedureCode", "FK_ProviderID", "PayorID",
                     "Amount", "claim_amount", "peer_level", "peer_lines", "peer_median",
                     "robust_z", "reason"))

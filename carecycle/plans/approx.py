@@ -31,7 +31,7 @@ def approx_distinct_patients_by_month(spark: SparkSession, root: str,
 def approx_charge_quantiles_by_procedure(spark: SparkSession, root: str,
                                          accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Exact line counts with approximate median and 90th-percentile charge per code."""
-    fact = E.fact_rows(spark, root).where(F.col("ProcedureCode").isNotNull())
+    fact = E.fact_rows(spark, root, "ProcedureCode").where(F.col("ProcedureCode").isNotNull())
     q = F.percentile_approx(F.col("Amount").cast("double"), [0.5, 0.9], accuracy)
     return (fact.groupBy("ProcedureCode")
             .agg(F.count(F.lit(1)).alias("lines"), q.alias("_q"))
@@ -47,7 +47,7 @@ def approx_top_providers(spark: SparkSession, root: str, share: float = 0.015) -
     from a scalar subquery over those counts (partial sums, one value), so no
     step gathers the provider rows into one task.
     """
-    fact = E.with_fact_keys(E.fact_rows(spark, root)).select("FK_ProviderID")
+    fact = E.with_fact_keys(E.fact_rows(spark, root, "DeptID")).select("FK_ProviderID")
     counts = fact.groupBy("FK_ProviderID").agg(F.count(F.lit(1)).alias("n"))
     total = counts.select(F.sum("n")).scalar()
     return (counts.where(F.col("FK_ProviderID").isNotNull() & (F.col("n") >= total * share))

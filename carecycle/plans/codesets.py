@@ -230,7 +230,7 @@ def gold_dim_diagnosis(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS,
 
 def diagnosis_charge_summary(spark: SparkSession, root: str) -> DataFrame:
     """Charges, lines and patients per diagnosis code, with the code's description."""
-    fact = E.fact_rows(spark, root)
+    fact = E.fact_rows(spark, root, "ICDCode")
     agg = (fact.groupBy("ICDCode")
            .agg(F.count(F.lit(1)).alias("lines"),
                 F.coalesce(F.sum("Amount"), F.lit(0)).cast(MONEY).alias("charges"),
@@ -251,7 +251,7 @@ def icd_rollup_by_chapter(spark: SparkSession, root: str) -> DataFrame:
     paths = icd_paths(spark, nodes)
     codes = (paths.join(nodes.select(F.col("url").alias("node_url"), "code"), "node_url")
              .where(F.col("code").isNotNull()).select("root_url", "code").distinct())
-    per_code = (E.fact_rows(spark, root).groupBy("ICDCode")
+    per_code = (E.fact_rows(spark, root, "ICDCode").groupBy("ICDCode")
                 .agg(F.count(F.lit(1)).alias("_lines"), F.sum("Amount").alias("_charges")))
     rolled = (codes.join(per_code, codes["code"] == per_code["ICDCode"])
               .groupBy("root_url").agg(F.sum("_lines").alias("_lines"),

@@ -216,11 +216,14 @@ def transaction_quarantine() -> Column:
 
 
 def conform_transactions(df: DataFrame) -> DataFrame:
-    """Keyed charge lines, money as decimal(18,2); expects ``SRC_TransactionID``."""
+    """Keyed charge lines, money as decimal(18,2); expects ``SRC_TransactionID``.
+
+    Columns after the provider may be absent.
+    """
+    present = df.columns
     return df.withColumns({"TransactionID": source_key("SRC_TransactionID"),
-                           "Amount": money("Amount"), "PaidAmount": money("PaidAmount"),
-                           "SRC_InsertDate": F.col("InsertDate"),
-                           "SRC_ModifiedDate": F.col("ModifiedDate"),
+                           **{c: money(c) for c in ("Amount", "PaidAmount") if c in present},
+                           **{f"SRC_{c}": F.col(c) for c in ("InsertDate", "ModifiedDate") if c in present},
                            "is_quarantined": transaction_quarantine()})
 
 
@@ -230,27 +233,35 @@ def transactions(spark: SparkSession, root: str) -> DataFrame:
             .withColumnRenamed("TransactionID", "SRC_TransactionID"))
 
 
-def current_transactions_of(raw: DataFrame) -> DataFrame:
+def current_transactions_of(raw: DataFrame, up_to: str = "datasource") -> DataFrame:
+    """Current versions among raw charge lines, with the columns up to ``up_to`` in table order.
+
+    Versions compare column by column in that order, so the columns after the last
+    one that a job uses cannot change its values and need not be read. The
+    quarantine rule needs those up to the provider.
+    """
+    row = _TRANSACTION_ROW[:_TRANSACTION_ROW.index(up_to) + 1]
     rows = raw.where(F.col("SRC_TransactionID").isNotNull() & F.col("datasource").isNotNull()
                      & F.col("ModifiedDate").isNotNull())
-    picked = latest_per_key(rows, ["SRC_TransactionID", "datasource"], ["ModifiedDate"],
-                            _TRANSACTION_ROW)
-    return conform_transactions(picked).select(*TRANSACTION_SILVER)
+    lines = conform_transactions(latest_per_key(rows, ["SRC_TransactionID", "datasource"], ["ModifiedDate"], row))
+    present = lines.columns
+    return lines.select(*[c for c in TRANSACTION_SILVER if c in present])
 
 
-def current_transactions(spark: SparkSession, root: str) -> DataFrame:
+def current_transactions(spark: SparkSession, root: str, up_to: str = "datasource") -> DataFrame:
     """Current version of every keyed charge line, quarantined ones included."""
-    return current_transactions_of(transactions(spark, root))
+    return current_transactions_of(transactions(spark, root), up_to)
 
 
-def fact_rows(spark: SparkSession, root: str) -> DataFrame:
+def fact_rows(spark: SparkSession, root: str, up_to: str = "datasource") -> DataFrame:
     """Current, clean charge lines: the rows behind the transaction fact.
 
     The current version of each (raw TransactionID, hospital) with non-NULL
     TransactionID, EncounterID, PatientID and ProviderID. Filters on other
-    columns must come after this pick, never before it.
+    columns must come after this pick, never before it. ``up_to`` names the last
+    column in table order that the caller uses.
     """
-    return current_transactions(spark, root).where(~F.col("is_quarantined"))
+    return current_transactions(spark, root, up_to).where(~F.col("is_quarantined"))
 
 
 def with_fact_keys(df: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def transactions_with_patient_version(spark: SparkSession, root: str) -> DataFra
     adaptive execution splits a hot patient's lines across tasks while the
     (few) versions of that patient are replicated.
     """
-    fact = (E.with_fact_keys(E.fact_rows(spark, root))
+    fact = (E.with_fact_keys(E.fact_rows(spark, root, "ServiceDate"))
             .where(F.col("ServiceDate").isNotNull())
             .select("TransactionID", "FK_PatientID", "ServiceDate"))
     versions = patient_version_ranges(spark, root).select(
@@ -104,8 +104,8 @@ def cross_hospital_patient_match(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fold(c: Column) -> Column:
-    """Trimmed of white space and case-folded, for name comparison."""
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    """Trimmed of white space and without case, for name comparison; ``ß`` equals ``SS``."""
+    return F.upper(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
 def patient_identity_clusters(spark: SparkSession, root: str) -> DataFrame:

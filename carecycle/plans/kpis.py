@@ -57,7 +57,7 @@ def ar_aging(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
         cond = F.col("age_bucket") == bucket
         lit = F.lit(value).cast("decimal(5,4)")
         rate = F.when(cond, lit) if rate is None else rate.when(cond, lit)
-    rows = open_receivables(E.fact_rows(spark, root), as_of).withColumn(
+    rows = open_receivables(E.fact_rows(spark, root, "PaidAmount"), as_of).withColumn(
         "age_bucket", age_bucket(F.col("age")))
     return (rows.groupBy("datasource", "age_bucket")
             .agg(F.count(F.lit(1)).alias("lines"),
@@ -68,7 +68,7 @@ def ar_aging(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
 
 def ar_over_90(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Share of each hospital's open balance that is more than 90 days old."""
-    rows = open_receivables(E.fact_rows(spark, root), as_of)
+    rows = open_receivables(E.fact_rows(spark, root, "PaidAmount"), as_of)
     agg = (rows.groupBy("datasource")
            .agg(F.sum("balance").cast(MONEY).alias("total_balance"),
                 _sum_money(F.when(F.col("age") > 90, F.col("balance")))
@@ -82,7 +82,7 @@ def days_in_ar(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                period_days: int = 100, target: int = DAYS_IN_AR_TARGET) -> DataFrame:
     """Open balance over average daily charges of the trailing period."""
     start = as_date(as_of) - timedelta(days=period_days)
-    rows = open_receivables(E.fact_rows(spark, root), as_of)
+    rows = open_receivables(E.fact_rows(spark, root, "PaidAmount"), as_of)
     agg = (rows.groupBy("datasource")
            .agg(F.sum("balance").cast(MONEY).alias("total_balance"),
                 _sum_money(F.when(F.col("ServiceDate") > F.lit(start), F.col("Amount")))
@@ -97,7 +97,7 @@ def days_in_ar(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
 
 def collections_by_department(spark: SparkSession, root: str) -> DataFrame:
     """Charges and payments per hospital, department name and service year."""
-    fact = E.fact_rows(spark, root).where(F.col("ServiceDate").isNotNull())
+    fact = E.fact_rows(spark, root, "PaidAmount").where(F.col("ServiceDate").isNotNull())
     depts = (E.clean_departments(spark, root).select("DeptID", "Name", "datasource").distinct()
              .withColumnRenamed("DeptID", "_dept").withColumnRenamed("datasource", "_src"))
     joined = fact.join(depts, (fact["DeptID"] == depts["_dept"])
@@ -134,7 +134,7 @@ def department_revenue_yoy(spark: SparkSession, root: str) -> DataFrame:
 
 def payer_mix_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Charges, payments and lines per hospital, service month and line of business."""
-    fact = E.fact_rows(spark, root).where(F.col("ServiceDate").isNotNull())
+    fact = E.fact_rows(spark, root, "LineOfBusiness").where(F.col("ServiceDate").isNotNull())
     return (fact.groupBy("datasource", yyyymm("ServiceDate").alias("yyyymm"), "LineOfBusiness")
             .agg(F.count(F.lit(1)).alias("lines"),
                  _sum_money("Amount").alias("charges"),
@@ -144,7 +144,7 @@ def payer_mix_monthly(spark: SparkSession, root: str) -> DataFrame:
 def payment_timeline(spark: SparkSession, root: str,
                      threshold: int = SLOW_PAYER_DAYS) -> DataFrame:
     """Amount received and mean days from service to payment per hospital and payer."""
-    paid = (E.fact_rows(spark, root)
+    paid = (E.fact_rows(spark, root, "PayorID")
             .where(F.col("PaidDate").isNotNull() & F.col("ServiceDate").isNotNull()
                    & (F.col("PaidAmount") > 0)))
     agg = (paid.groupBy("datasource", "PayorID")
@@ -210,7 +210,7 @@ def claim_transaction_reconciliation(spark: SparkSession, root: str) -> DataFram
     only while its size is under the broadcast threshold.
     """
     claims = E.clean_current_claims(spark, root)
-    txns = (E.current_transactions(spark, root)
+    txns = (E.current_transactions(spark, root, "Amount")
             .select(F.col("SRC_TransactionID").alias("_txn"), F.col("datasource").alias("_src"),
                     F.col("Amount").alias("transaction_amount"),
                     F.col("PatientID").alias("_txn_patient"), F.lit(True).alias("_found")))
@@ -232,7 +232,7 @@ def top_procedures_by_charge(spark: SparkSession, root: str, n: int = 10) -> Dat
 
     Ranking runs on the aggregated (hospital, code) table, one row per code.
     """
-    fact = E.fact_rows(spark, root).where(F.col("ProcedureCode").isNotNull())
+    fact = E.fact_rows(spark, root, "ProcedureCode").where(F.col("ProcedureCode").isNotNull())
     agg = (fact.groupBy("datasource", "ProcedureCode")
            .agg(_sum_money("Amount").alias("charges"), F.count(F.lit(1)).alias("lines")))
     rank = F.row_number().over(Window.partitionBy("datasource")
@@ -260,7 +260,7 @@ def encounter_financial_summary(spark: SparkSession, root: str) -> DataFrame:
     most one row per encounter on each side.
     """
     enc = E.clean_current_encounters(spark, root)
-    lines = (E.fact_rows(spark, root)
+    lines = (E.fact_rows(spark, root, "PaidAmount")
              .groupBy(F.col("EncounterID").alias("_enc"), F.col("datasource").alias("_src"))
              .agg(F.count(F.lit(1)).alias("_lines"),
                   F.sum("Amount").alias("_charges"),
@@ -519,7 +519,7 @@ def denial_rate_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def ar_aging_by_payer(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Open balance per hospital, payer and age bucket (self-pay is the NULL payer)."""
-    rows = open_receivables(E.fact_rows(spark, root), as_of).withColumn(
+    rows = open_receivables(E.fact_rows(spark, root, "PayorID"), as_of).withColumn(
         "age_bucket", age_bucket(F.col("age")))
     return (rows.groupBy("datasource", "PayorID", "age_bucket")
             .agg(F.count(F.lit(1)).alias("lines"),

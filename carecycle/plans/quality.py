@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -10,7 +10,7 @@ from carecycle.functions.columns import source_key
 from carecycle.plans import entities as E
 from carecycle.plans import gold as G
 from carecycle.plans import silver as S
-from carecycle.sources.tables import RAW_SCHEMAS, RAW_TABLES, read_table
+from carecycle.sources.tables import RAW_SCHEMAS, RAW_TABLES, read_table, table_path
 
 # Blank text: empty or only white space (space, tab, newline, carriage return,
 # form feed, vertical tab).
@@ -82,38 +82,42 @@ def quarantined_patients_review(spark: SparkSession, root: str) -> DataFrame:
 
 def data_quality_scorecard(spark: SparkSession, root: str,
                            tables: list[str] | None = None) -> DataFrame:
-    """Rows, NULLs, blanks and distinct values of every column of every raw table.
+    """Rows, NULLs, blanks and distinct values of every column of every raw table, as stored.
 
     Every cell becomes a (table, column, value) row, counted per distinct value
     with partial aggregation, then rolled up per column: one scan per table and
     two shuffles in all, however many columns; a hot value only costs one row
-    per task before the shuffle.
+    per task before the shuffle. A digest stands for a long value.
     """
-    cells = None
+    columns, cells = [], None
     for name in tables or RAW_TABLES:
-        df = read_table(spark, root, name)
+        df = spark.read.parquet(table_path(root, name))
         entries = []
         for field in df.schema.fields:
             is_text = isinstance(field.dataType, StringType)
+            columns.append((name, field.name, is_text))
             value = F.col(f"`{field.name}`").cast("string")
-            blank = value.rlike(_BLANK) if is_text else F.lit(None).cast("boolean")
             entries.append(F.struct(F.lit(field.name).alias("column_name"),
-                                    value.alias("value"), blank.alias("blank"),
-                                    F.lit(is_text).alias("is_text")))
+                                    F.when(F.length(value) > 64, F.sha2(value, 256)).otherwise(value).alias("value"),
+                                    (value.rlike(_BLANK) if is_text else F.lit(False)).alias("blank")))
         exploded = (df.select(F.explode(F.array(*entries)).alias("c"))
                     .select(F.lit(name).alias("table_name"), "c.*"))
         cells = exploded if cells is None else cells.unionByName(exploded)
     per_value = (cells.groupBy("table_name", "column_name", "value")
-                 .agg(F.count(F.lit(1)).alias("n"), F.first("blank").alias("blank"),
-                      F.first("is_text").alias("is_text")))
-    return (per_value.groupBy("table_name", "column_name")
-            .agg(F.sum("n").cast("long").alias("rows"),
-                 F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0))
-                 .cast("long").alias("nulls"),
-                 F.when(F.max("is_text"),
-                        F.coalesce(F.sum(F.when(F.col("blank"), F.col("n"))), F.lit(0)))
-                 .cast("long").alias("blanks"),
-                 F.count("value").cast("long").alias("distinct_values")))
+                 .agg(F.count(F.lit(1)).alias("n"), F.first("blank").alias("blank")))
+    counts = (per_value.groupBy("table_name", "column_name")
+              .agg(F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
+                   F.sum(F.when(F.col("blank"), F.col("n"))).alias("blanks"),
+                   F.count("value").alias("distinct_values")))
+
+    def or_zero(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0)).cast("long")
+
+    listed = spark.createDataFrame(columns, "table_name string, column_name string, is_text boolean")
+    return (listed.join(counts, ["table_name", "column_name"], "left")
+            .select("table_name", "column_name", or_zero("rows").alias("rows"), or_zero("nulls").alias("nulls"),
+                    F.when(F.col("is_text"), or_zero("blanks")).alias("blanks"),
+                    or_zero("distinct_values").alias("distinct_values")))
 
 
 def late_arriving_rows(spark: SparkSession, root: str, late_days: int = 30) -> DataFrame:
@@ -146,7 +150,7 @@ def orphan_reference_check(spark: SparkSession, root: str) -> DataFrame:
     table (patients and encounters shuffle on the key; the fixed-size provider
     and department dimensions broadcast), then one pass counts the failures.
     """
-    fact = E.with_fact_keys(E.fact_rows(spark, root)).select(
+    fact = E.with_fact_keys(E.fact_rows(spark, root, "DeptID")).select(
         "datasource", "FK_PatientID", "FK_ProviderID", "FK_DeptID",
         source_key("EncounterID").alias("_enc_key"))
     patients = G.build_dim_patients(E.current_patients(spark, root)).select(

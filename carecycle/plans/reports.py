@@ -62,7 +62,7 @@ def monthly_charges(fact: DataFrame, providers: DataFrame, departments: DataFram
 
 
 def report_fact(spark: SparkSession, root: str) -> DataFrame:
-    return E.with_fact_keys(E.fact_rows(spark, root))
+    return E.with_fact_keys(E.fact_rows(spark, root, "PaidAmount"))
 
 
 def monthly_charges_report(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from carecycle.plans import anomaly, identity
+from carecycle.plans import anomaly, identity, quality
 
 
 def _nearest_rank_median(values):
@@ -43,6 +43,28 @@ def test_robust_scores_match_plain_python_and_fall_back_to_wider_peers(spark):
     assert not got["C0"].amount_outlier
 
 
+def test_lines_without_a_payer_are_peers_of_each_other(spark):
+    # Made-up self-pay lines near 100 among insured ones near 900.
+    lines = [(f"S{i}", "P1", "H1-PROV1", None, 100.0 + i % 3) for i in range(40)]
+    lines += [(f"I{i}", "P1", "H1-PROV1", "PAY1", 900.0 + i % 3) for i in range(60)]
+    df = spark.createDataFrame(lines, "TransactionID string, ProcedureCode string, FK_ProviderID string, "
+                                      "PayorID string, charge_value double")
+    got = {r.TransactionID: r for r in anomaly.score_charges(df).collect()}
+    assert got["S0"].peer_lines == 40 and got["S0"].peer_median == 101.0
+    assert not any(r.amount_outlier for r in got.values())
+
+
+def test_names_compare_without_case_and_white_space(spark):
+    names = spark.createDataFrame([("Stra\u00dfe", "\u00a0STRASSE "), ("Lopez", "Lopes")], "a string, b string")
+    assert [r[0] for r in names.select(identity._fold(names.a) == identity._fold(names.b)).collect()] == [True, False]
+
+
+def test_scorecard_lists_the_columns_of_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], "DeptID string, Floor int").write.parquet(f"{tmp_path}/departments.parquet")
+    got = {tuple(r) for r in quality.data_quality_scorecard(spark, str(tmp_path), ["departments"]).collect()}
+    assert got == {("departments", "DeptID", 0, 0, 0, 0), ("departments", "Floor", 0, 0, None, 0)}
+
+
 def test_linkage_tolerates_case_typos_and_missing_ssn(spark):
     # Made-up patient records of the two hospitals.
     dob = dt.date(1980, 5, 17)

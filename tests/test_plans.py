@@ -27,6 +27,12 @@ def test_dimension_scans_read_only_the_needed_columns(spark):
     assert "ReadSchema: struct<DeptID:string,Name:string,datasource:string>" in plan
 
 
+def test_receivables_read_no_column_after_the_last_one_used(spark):
+    plan = _plan(kpis.ar_aging(spark, data_dir("sf0.001")))
+    assert "PaidAmount#" in plan
+    assert "LineOfBusiness" not in plan and "ICDCode" not in plan
+
+
 def test_reports_sort_with_nulls_first(spark):
     root = data_dir("sf0.001")
     rows = reports.monthly_charges_report(spark, root).collect()

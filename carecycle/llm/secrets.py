@@ -30,9 +30,9 @@ HEXADECIMAL = re.compile(r"[0-9a-f]{24,}")
 
 IDENTIFIER = re.compile(r"""\b(?:user(?:name)?|login|account|client_?id|access_?key(?:_?id)?)["']?"""
                         r"""\x20*[:=]\x20*["']?([A-Za-z0-9+/_.@-]{3,})""", re.ASCII | re.IGNORECASE)
-ENDPOINT = re.compile(r"""\b[a-z][a-z0-9+.-]*://[^\s"'<>]+""", re.ASCII | re.IGNORECASE)
-RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[^\s]*[0-9])(?=[^\s]*[a-z])(?=[^\s]*[A-Z])[A-Za-z0-9+/_-]{20,}",
-                    re.ASCII)
+ENDPOINT = re.compile(r"""\b[a-z][a-z0-9+.-]{0,30}://[^\s"'<>]+""", re.ASCII | re.IGNORECASE)
+#: Digits, small and capital letters in one string; no look ahead leaves it, so long texts take linear time.
+RANDOM = re.compile(r"(?<![\w+/-])(?=[\w+/-]*[0-9])(?=[\w+/-]*[a-z])(?=[\w+/-]*[A-Z])[\w+/-]{20,}", re.ASCII)
 
 #: All kinds, in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "identifier", "random", "endpoint")
@@ -77,9 +77,9 @@ def secret_spans(text: str, reach: int = REACH) -> list[Span]:
     keys = [span for span in found if span[2] != "access"]
     identifiers = names + [span for span in found if span[2] == "access"]
     if identifiers:  # a bare string is a key only beside a name
-        plain = [(start, end) for start, end, _ in found]
-        bare = [(*m.span(), "random") for m in RANDOM.finditer(text)
-                if not any(a < m.end() and m.start() < b for a, b in plain)]
+        bare = [(*m.span(), "random") for m in RANDOM.finditer(text)]
+        known = set(near(bare, found, -1))  # those that overlap a plain secret
+        bare = [span for span in bare if span not in known]
         bare = near(bare, identifiers, reach)
         keys += bare
         found += bare

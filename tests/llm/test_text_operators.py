@@ -214,3 +214,10 @@ def test_sparse_sites_stay_near_the_average(spark):
     prior = {(r.site, r.section): r.prior for r in site_quality.site_priors(scored).collect()}
     assert prior["big", "a"] > 0.85 and prior["big", "b"] < 0.25
     assert 0.0 < prior["tiny", "a"] < prior["other", "a"]
+
+
+def test_weak_signs_in_long_unbroken_texts():
+    # Made-up credentials beside strings of many parts, which must not be searched from every part anew.
+    start = "user=bob key aB3dE5gH7jK9mN1pQ3sT5 token=aB3dE5gH7jK9mN1pQ3sT5 x://"
+    found = secrets.secret_spans(start + "a." * 500_000)
+    assert [kind for _, _, kind in found] == ["identifier", "random", "assign", "endpoint"]

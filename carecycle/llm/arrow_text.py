@@ -67,16 +67,18 @@ def code_points(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return points
 
 
-def by_slices(texts: pa.Array, work: Callable[[pa.Array], pa.Array], size: int = 4 << 20) -> pa.Array:
+def by_slices(texts: pa.Array, work: Callable[..., pa.Array], size: int = 4 << 20,
+              beside: pa.Array | None = None) -> pa.Array:
     """``work`` on slices of about ``size`` bytes, so that its arrays stay small however long texts are.
 
-    A longer text is a slice of its own.
+    A longer text is a slice of its own. ``work`` also gets the same rows of ``beside``, if given.
     """
     _, offsets = flat_bytes(texts)
+    columns = [texts] if beside is None else [texts, beside]
     results, start = [], 0
     while start < len(texts) or not results:
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
         end = min(end, len(texts))
-        results.append(work(texts.slice(start, end - start)))
+        results.append(work(*[column.slice(start, end - start) for column in columns]))
         start = end
     return results[0] if len(results) == 1 else pa.concat_arrays(results)

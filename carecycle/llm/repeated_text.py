@@ -9,7 +9,9 @@ removed. That takes the suffixes of all texts in the order of their first
    run of some thirty windows. Runs with an anchor of their own are unique.
 2. The second digit is the hash of all bytes of a run. Of equal runs, all but the
    first are repeats as a whole.
-3. Runs that share an anchor but not all bytes are compared window by window.
+3. Runs that share an anchor but not all bytes are compared window by window. Equal
+   windows have their anchor at the same place, so few neighbours at a time are
+   dealt by anchor and place.
 """
 
 from __future__ import annotations
@@ -29,8 +31,10 @@ from carecycle.session import written
 ANCHOR = 32
 #: Bytes that a task works on at once; its arrays take about a hundred times as much.
 SLICE = 1 << 20
-RUNS = "array<struct<anchor long, bytes long, start long, more int>>"
-WINDOWS = "array<struct<anchor long, start long, hashes array<long>>>"
+#: Windows that travel as one row; they are told apart after the shuffle.
+BLOCK = 8
+RUNS = "array<struct<anchor long, bytes long, start long, more int, lead int>>"
+BLOCKS = "array<struct<anchor long, block int, start long, hashes array<long>>>"
 
 
 @lru_cache(maxsize=4)
@@ -71,7 +75,7 @@ def runs_of(texts: pa.Array, length: int) -> pa.Array:
     data, offsets = flat_bytes(texts)
     long = np.flatnonzero(np.diff(offsets) >= length)
     if not len(long):
-        starts, anchor, whole, more = (np.zeros(0, np.int64),) * 4
+        starts, anchor, whole, more, lead = (np.zeros(0, np.int64),) * 5
     else:
         grams = np.arange(len(data) - ANCHOR + 1)
         hashes = Hashes(data, 0).of(grams, grams + ANCHOR)
@@ -86,28 +90,36 @@ def runs_of(texts: pa.Array, length: int) -> pa.Array:
         begins = np.flatnonzero(np.diff(place, prepend=-1))
         starts, lasts = windows[begins], windows[np.append(begins[1:], len(windows)) - 1]
         anchor, whole = hashes[place[begins]], Hashes(data, 1).of(starts, lasts + length)
-        more = lasts - starts
+        more, lead = lasts - starts, place[begins] - starts
     of = np.searchsorted(offsets, starts, "right") - 1
     runs = pa.StructArray.from_arrays(
         [pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(starts - offsets[of]),
-         pa.array(more, pa.int32())], ["anchor", "bytes", "start", "more"])
+         pa.array(more, pa.int32()), pa.array(lead, pa.int32())], ["anchor", "bytes", "start", "more", "lead"])
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, offsets), pa.int32()), runs)
 
 
 def windows_of(texts: pa.Array, runs: pa.Array, length: int) -> pa.Array:
-    """The hash of every window of the given runs (``anchor``, ``start``, ``more``) of each text."""
-    found = []
-    for text, some in zip(texts, runs.to_pylist()):
-        data = np.frombuffer(text.as_py().encode(), np.uint8)
-        hashes = Hashes(data, 1)
-        rows = []
-        for run in some:
-            at = np.arange(run["start"], run["start"] + run["more"] + 1)
-            rows.append({"anchor": run["anchor"], "start": run["start"],
-                         "hashes": hashes.of(at, at + length).view(np.int64)})
-        found.append(rows)
-    return pa.array(found, pa.list_(pa.struct([("anchor", pa.int64()), ("start", pa.int64()),
-                                               ("hashes", pa.list_(pa.int64()))])))
+    """The hashes of all windows of the given runs (``anchor``, ``start``, ``more``, ``lead``) of each text.
+
+    They come in blocks of neighbours whose anchor lies equally far in, to within ``BLOCK`` bytes.
+    """
+    data, offsets = flat_bytes(texts)
+    anchor, start, more, lead = (column.to_numpy() for column in runs.flatten().flatten())
+    text = np.repeat(np.arange(len(texts)), np.diff(runs.offsets.to_numpy()))
+    count = more + 1
+    run = np.repeat(np.arange(len(text)), count)
+    place = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
+    at = offsets[text[run]] + start[run] + place
+    hashes = Hashes(data, 1).of(at, at + length)
+    block = (lead[run] - place) // BLOCK
+    begins = np.flatnonzero((np.diff(run, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
+    of = run[begins]
+    blocks = pa.StructArray.from_arrays(
+        [pa.array(anchor[of]), pa.array(block[begins], pa.int32()), pa.array(start[of] + place[begins]),
+         pa.ListArray.from_arrays(pa.array(np.append(begins, len(run)), pa.int32()), pa.array(hashes.view(np.int64)))],
+        ["anchor", "block", "start", "hashes"])
+    return pa.ListArray.from_arrays(
+        pa.array(np.searchsorted(text[of], np.arange(len(texts) + 1)), pa.int32()), blocks)
 
 
 def without_spans(text: bytes, spans: list[dict]) -> tuple[bytes, int]:
@@ -142,16 +154,17 @@ def repeated_spans(docs: DataFrame, length: int = 100, key: str = "doc_id", text
     repeated = written(ordered.withColumn("differ", F.min("bytes").over(same_anchor) != F.max("bytes").over(same_anchor))
                        .where(~F.col("first") | F.col("differ")).drop("bytes", "differ"), "repeats")
 
-    @F.arrow_udf(WINDOWS)
+    @F.arrow_udf(BLOCKS)
     def windows(texts_of: pa.Array, runs_of_text: pa.Array) -> pa.Array:
-        return windows_of(texts_of, runs_of_text, length)
+        return by_slices(texts_of, lambda *some: windows_of(*some, length), SLICE, beside=runs_of_text)
 
     open_runs = (repeated.where("first").groupBy("doc")
-                 .agg(F.collect_list(F.struct("anchor", "start", "more")).alias("runs")))
+                 .agg(F.collect_list(F.struct("anchor", "start", "more", "lead")).alias("runs")))
     single = (texts.join(open_runs, "doc").select("doc", F.inline(windows("text", "runs")))
-              .select("doc", "anchor", "start", F.posexplode("hashes").alias("i", "hash"))
-              .select("doc", "anchor", "hash", (F.col("start") + F.col("i")).alias("start")))
-    earlier = Window.partitionBy("anchor", "hash").orderBy("doc", "start")
+              .repartition("anchor", "block")
+              .select("doc", "anchor", "block", "start", F.posexplode("hashes").alias("i", "hash"))
+              .select("doc", "anchor", "block", "hash", (F.col("start") + F.col("i")).alias("start")))
+    earlier = Window.partitionBy("anchor", "block", "hash").orderBy("doc", "start")
     single = single.withColumn("nth", F.row_number().over(earlier)).where("nth > 1")
     whole = repeated.where(~F.col("first")).select("doc", "start", (F.col("start") + F.col("more") + length).alias("end"))
     return whole.union(single.select("doc", "start", F.col("start") + length))

@@ -59,7 +59,8 @@ def code_points(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     points = data[starts].astype(np.int32)
     long = np.flatnonzero(points >= 0x80)
     lead, at = points[long], starts[long]
-    tail = [np.append(data, (0, 0, 0))[at + i].astype(np.int32) & 0x3F for i in (1, 2, 3)]
+    padded = np.append(data, np.zeros(3, np.uint8))
+    tail = [padded[at + i].astype(np.int32) & 0x3F for i in (1, 2, 3)]
     points[long] = np.where(
         lead < 0xE0, (lead & 0x1F) << 6 | tail[0],
         np.where(lead < 0xF0, (lead & 0x0F) << 12 | tail[0] << 6 | tail[1],

@@ -28,6 +28,8 @@ LETTER, NUMBER, SPACE = 1, 2, 3
 NO_RANK = 1 << 40
 #: Slots of the table of pairs, as a power of two: about ten times the pairs of a 50,000-token vocabulary.
 SLOT_BITS = 20
+#: Bytes of text encoded at once; the arrays of a slice take about fifty times as much.
+SLICE = 1 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -178,7 +180,7 @@ def encoded(text: Column | str, ranks: dict[bytes, int]) -> Column:
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield by_slices(texts, lambda some: encode_batch(some, merges))
+            yield by_slices(texts, lambda some: encode_batch(some, merges), SLICE)
 
     return encode(F.coalesce(text if isinstance(text, Column) else F.col(text), F.lit("")))
 

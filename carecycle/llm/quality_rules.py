@@ -2,7 +2,7 @@
 
 Documents that pass the fixed limits are compared with those of the same language
 and source. Four transformed statistics make a vector. Mean and covariance come
-from the half or more of a group's vectors that lie closest together (minimum
+from the half of a group's vectors that lie closest together (minimum
 covariance determinant), so that junk cannot shift them, and vectors at a large
 Mahalanobis distance are rejected. All of it runs as Spark SQL expressions.
 """
@@ -21,7 +21,7 @@ WINDOW = 8
 #: Statistics of a vector, and the spread below which differences are of no interest.
 FEATURES = {"word_length": 0.15, "symbols": 0.08, "capitals": 0.08, "repeats": 0.15}
 #: Share of a group's vectors that its mean and covariance rest on.
-CORE = 0.75
+CORE = 0.5
 #: Share of normal vectors that the distance limit would let pass.
 PASSING = 0.997
 #: A source with fewer documents in a language is judged with that language's other small ones.
@@ -131,7 +131,7 @@ def outlier_distances(stats: DataFrame, language: str = "lang", source: str = "s
     """``stats`` with ``distance``, the squared distance to documents of the same language and source.
 
     Starts from each group's medians and then, a few times over, takes the
-    closest three quarters of the vectors and computes centre and covariance
+    closest half of the vectors and computes centre and covariance
     anew. NULL languages and sources are groups like others.
     """
     counts = written(stats.groupBy(F.col(language).alias("l"), F.col(source).alias("s")).count(), "quality")

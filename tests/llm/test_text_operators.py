@@ -144,6 +144,17 @@ def test_outliers_go_and_the_ordinary_stay(spark):
     assert not kept & set(range(1000, 1030))
 
 
+def test_outliers_go_where_they_are_two_fifths_of_a_group(spark):
+    dice = random.Random(6)
+    rows = [(i, prose(dice, 80), "en", "a") for i in range(300)]
+    # Made-up junk: signs behind every word.
+    rows += [(1000 + i, "$$$ ".join(WORD.findall(prose(dice, 80))), "en", "a") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id for r in quality_rules.judged(docs).where("kept").collect()}
+    assert len(kept & set(range(300))) >= 297
+    assert not kept & set(range(1000, 1200))
+
+
 def test_mix_comes_near_its_targets(spark, folder, documents):
     rows = mixing.document_mix(spark, folder).collect()
     source = {r[0]: r[3] for r in documents}

@@ -133,14 +133,18 @@ def without_spans(text: bytes, spans: list[dict]) -> tuple[bytes, int]:
     return b"".join(kept) + text[after:], count
 
 
+def _identity(key: str, text: str) -> Column:
+    return F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("row"))
+
+
 def repeated_spans(docs: DataFrame, length: int = 100, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and the spans (``start``, ``end`` in bytes) whose bytes all repeat earlier ones.
 
     Earlier is a smaller key, or an earlier place in the same document. Spans may
-    overlap. Of rows with the same key, the order of their texts decides.
+    overlap. Of rows with the same key, the order of their texts decides. Rows with
+    the same key and text count as one: they share their spans, and none repeats another.
     """
-    texts = docs.select(F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("row")).alias("doc"),
-                        F.coalesce(text, F.lit("")).alias("text"))
+    texts = docs.select(_identity(key, text).alias("doc"), F.coalesce(text, F.lit("")).alias("text"))
 
     @F.arrow_udf(RUNS)
     def runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -149,7 +153,7 @@ def repeated_spans(docs: DataFrame, length: int = 100, key: str = "doc_id", text
 
     in_order = Window.partitionBy("anchor", "bytes").orderBy("doc", "start")
     ordered = (texts.select("doc", F.inline(runs("text"))).repartition("anchor")
-               .withColumn("first", F.row_number().over(in_order) == 1))
+               .withColumn("first", F.rank().over(in_order) == 1))
     same_anchor = Window.partitionBy("anchor")
     repeated = written(ordered.withColumn("differ", F.min("bytes").over(same_anchor) != F.max("bytes").over(same_anchor))
                        .where(~F.col("first") | F.col("differ")).drop("bytes", "differ"), "repeats")
@@ -159,13 +163,13 @@ def repeated_spans(docs: DataFrame, length: int = 100, key: str = "doc_id", text
         return by_slices(texts_of, lambda *some: windows_of(*some, length), SLICE, beside=runs_of_text)
 
     open_runs = (repeated.where("first").groupBy("doc")
-                 .agg(F.collect_list(F.struct("anchor", "start", "more", "lead")).alias("runs")))
+                 .agg(F.collect_set(F.struct("anchor", "start", "more", "lead")).alias("runs")))
     single = (texts.join(open_runs, "doc").select("doc", F.inline(windows("text", "runs")))
               .repartition("anchor", "block")
               .select("doc", "anchor", "block", "start", F.posexplode("hashes").alias("i", "hash"))
               .select("doc", "anchor", "block", "hash", (F.col("start") + F.col("i")).alias("start")))
     earlier = Window.partitionBy("anchor", "block", "hash").orderBy("doc", "start")
-    single = single.withColumn("nth", F.row_number().over(earlier)).where("nth > 1")
+    single = single.withColumn("nth", F.rank().over(earlier)).where("nth > 1")
     whole = repeated.where(~F.col("first")).select("doc", "start", (F.col("start") + F.col("more") + length).alias("end"))
     return whole.union(single.select("doc", "start", F.col("start") + length))
 
@@ -182,9 +186,15 @@ def without_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", tex
     """``docs`` with the bytes ``kept``, their former number ``n_bytes``, and the number of removed runs ``n_spans``.
 
     A null text counts as empty. ``kept`` is binary, as a cut may fall within a character.
+    Of rows with the same key and text, the one whose other columns come first as JSON
+    keeps what is left of the text; the others repeat it as a whole.
     """
     spans = written(repeated_spans(docs, length, key, text).groupBy("doc")
                     .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")), "repeats")
+    whole = F.coalesce(text, F.lit(""))
+    size = F.octet_length(whole)
+    copied = written(docs.where(size >= length).groupBy(_identity(key, text).alias("_doc")).count()
+                     .where("count > 1").select("_doc"), "repeats")
 
     @F.arrow_udf("struct<kept binary, n_spans long>")
     def cut(texts: pa.Array, spans_of: pa.Array) -> pa.Array:
@@ -192,11 +202,14 @@ def without_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", tex
         return pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.binary()),
                                            pa.array([r[1] for r in rows], pa.int64())], ["kept", "n_spans"])
 
-    found = spans.select(F.col("doc.key").alias("_key"), F.col("doc.row").alias("_row"), "spans")
-    whole = F.coalesce(text, F.lit(""))
-    return (docs.withColumn("_text_row", F.xxhash64(text))
-            .join(found, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_text_row") == F.col("_row")), "left")
-            .withColumn("_cut", cut(whole, F.col("spans")))
+    named = docs.withColumn("_doc", _identity(key, text))
+    others = F.to_json(F.struct(*[F.col(c) for c in docs.columns if c != text]))
+    copies = (named.join(copied, "_doc", "left_semi")
+              .withColumn("_copy", F.row_number().over(Window.partitionBy("_doc").orderBy(others)) > 1))
+    rows = named.join(copied, "_doc", "left_anti").withColumn("_copy", F.lit(False)).unionByName(copies)
+    everything = F.array(F.struct(F.lit(0).cast("long").alias("start"), size.cast("long").alias("end")))
+    return (rows.join(spans.withColumnRenamed("doc", "_doc"), "_doc", "left")
+            .withColumn("_cut", cut(whole, F.when(F.col("_copy"), everything).otherwise(F.col("spans"))))
             .withColumns({"kept": F.col("_cut.kept"), "n_spans": F.col("_cut.n_spans"),
-                          "n_bytes": F.octet_length(whole).cast("long")})
-            .drop("_key", "_row", "_text_row", "_cut", "spans"))
+                          "n_bytes": size.cast("long")})
+            .drop("_doc", "_copy", "_cut", "spans"))

@@ -117,6 +117,18 @@ def test_repeats_of_period_text(spark):
     assert bytes(rows[1].kept) == b"ab" and bytes(rows[2].kept) == b"xy"
 
 
+def test_one_of_several_equal_rows_keeps_its_text(spark):
+    dice = random.Random(8)
+    one, other = prose(dice, 60), prose(dice, 60)
+    rows = [(1, one, "b"), (1, one, "a"), (1, one, "a"), (None, other, "a"), (None, other, "b"), (2, "x" + one, "a"),
+            (3, "short", "a"), (3, "short", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = sorted((r.doc_id or 0, r.source, bytes(r.kept).decode(), r.n_spans)
+                 for r in repeated_text.without_repeats(docs).collect())
+    assert got == sorted([(1, "a", one, 0), (1, "a", "", 1), (1, "b", "", 1), (0, "a", other, 0), (0, "b", "", 1),
+                          (2, "a", "x", 1), (3, "a", "short", 0), (3, "a", "short", 0)])
+
+
 def test_statistics_of_quality_rules(spark, folder, documents):
     got = {r.doc_id: r for r in quality_rules.document_quality(spark, folder).collect()}
     for doc_id, text, *_ in documents:

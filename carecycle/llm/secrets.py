@@ -1,9 +1,9 @@
 """Secrets in texts: plain patterns, and credentials whose parts stand near each other.
 
 Assigned passwords and keys, access key IDs and long hexadecimal strings count
-by themselves. A user or client name, a bare random-looking string and an address
-are weak signs. They are reported only where the parts complement each other
-within one scope: an interval join of the parts' spans, each widened by ``reach``
+by themselves, and so does a password in an address. A user or client name, a bare
+random-looking string and an address are weak signs. They are reported only where
+the parts complement each other within one scope: an interval join of the parts' spans, each widened by ``reach``
 characters, within a document.
 """
 
@@ -31,11 +31,13 @@ HEXADECIMAL = re.compile(r"[0-9a-f]{24,}")
 IDENTIFIER = re.compile(r"""\b(?:user(?:name)?|login|account|client_?id|access_?key(?:_?id)?)["']?"""
                         r"""\x20*[:=]\x20*["']?([A-Za-z0-9+/_.@-]{3,})""", re.ASCII | re.IGNORECASE)
 ENDPOINT = re.compile(r"""\b[a-z][a-z0-9+.-]{0,30}://[^\s"'<>]+""", re.ASCII | re.IGNORECASE)
+#: What follows the scheme of an address: user and password, then host and path.
+PLACE = re.compile(r"(?:([^/?#]*)@)?([^?]*)")
 #: Digits, small and capital letters in one string; no look ahead leaves it, so long texts take linear time.
 RANDOM = re.compile(r"(?<![\w+/-])(?=[\w+/-]*[0-9])(?=[\w+/-]*[a-z])(?=[\w+/-]*[A-Z])[\w+/-]{20,}", re.ASCII)
 
 #: All kinds, in the order in which spans with the same start are listed.
-KINDS = ("assign", "access", "hex", "identifier", "random", "endpoint")
+KINDS = ("assign", "access", "hex", "identifier", "random", "password", "endpoint")
 SPANS = "array<struct<kind string, start int, end int>>"
 
 Span = tuple[int, int, str]
@@ -68,25 +70,43 @@ def near(spans: list[Span], others: list[Span], reach: int) -> list[Span]:
     return found
 
 
+def address_parts(text: str, start: int, end: int) -> tuple[list[Span], Span]:
+    """User and password of an address, where it has a password, and the span of its host and path."""
+    place = PLACE.match(text, text.index("://", start) + 3, end)
+    user, _, password = (place[1] or "").partition(":")
+    login = []
+    if password:
+        middle = place.start(1) + len(user)
+        login = [(middle + 1, place.end(1), "password")]
+        if user:
+            login.append((place.start(1), middle, "identifier"))
+    return login, (*place.span(2), "endpoint")
+
+
 def secret_spans(text: str, reach: int = REACH) -> list[Span]:
     """All secrets of a text as (start, end, kind), by start and then by kind."""
     lower = text.lower()
     found = list(plain_secrets(text, lower))
     names = ([(*m.span(), "identifier") for m in IDENTIFIER.finditer(text)]
              if any(word in lower for word in ("user", "login", "account", "client", "access")) else [])
-    keys = [span for span in found if span[2] != "access"]
+    endpoints = [(*m.span(), "endpoint") for m in ENDPOINT.finditer(text)] if "://" in text else []
+    parts = [address_parts(text, start, end) for start, end, _ in endpoints]
+    logins = [span for login, _ in parts for span in login]
+    names += [span for span in logins if span[2] == "identifier"]
     identifiers = names + [span for span in found if span[2] == "access"]
-    if identifiers:  # a bare string is a key only beside a name
+    found += [span for span in logins if span[2] == "password"]
+    keys = [span for span in found if span[2] != "access"]
+    if identifiers or endpoints:  # a bare string is a key only beside a name or an address
         bare = [(*m.span(), "random") for m in RANDOM.finditer(text)]
-        known = set(near(bare, found, -1))  # those that overlap a plain secret
+        known = set(near(bare, found + logins, -1))  # those that overlap a plain secret or a login
         bare = [span for span in bare if span not in known]
-        bare = near(bare, identifiers, reach)
+        placed = set(near(bare, [place for _, place in parts], -1))  # host and path of an address are no key to it
+        beside = set(near(bare, identifiers, reach)) | set(near(bare, endpoints, reach)) - placed
+        bare = [span for span in bare if span in beside]
         keys += bare
         found += bare
     if keys:
-        found += near(names, keys, reach)
-        if "://" in text:
-            found += near([(*m.span(), "endpoint") for m in ENDPOINT.finditer(text)], keys, reach)
+        found += near(names, keys, reach) + near(endpoints, keys, reach)
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2]), span[1]))
 
 

@@ -206,6 +206,22 @@ def test_secrets_by_pattern_and_by_their_company():
     assert "hunter22" not in secrets.masked(text, secrets.REACH, "<secret>")
 
 
+def test_secrets_beside_an_address_or_in_it():
+    # All credentials and addresses here are made up for the test.
+    def found(text):
+        return [(kind, text[a:b]) for a, b, kind in secrets.secret_spans(text)]
+
+    key = "Qm7xTz2LpW9vRb4KsD8nYc3H"
+    assert found(f"key {key} for https://api.test/v1") == [("random", key), ("endpoint", "https://api.test/v1")]
+    login = "postgres://app:hunter2pw@db.test/x"
+    assert found(f"see {login} there") == [("endpoint", login), ("identifier", "app"), ("password", "hunter2pw")]
+    assert secrets.masked(f"see {login} there", secrets.REACH, "<secret>") == "see <secret> there"
+    assert [kind for kind, _ in found("redis://:p@ss:w@db.test")] == ["endpoint", "password"]
+    assert [kind for kind, _ in found(f"https://{key}@git.test/x")] == ["endpoint", "random"]
+    assert [kind for kind, _ in found(f"https://api.test/v1?sig={key}")] == ["endpoint", "random"]
+    assert found(f"read https://a.test/{key} and ssh://git@b.test/x/{key}, http://c.test:80/@me") == []
+
+
 def test_languages_of_texts_never_seen(spark):
     dice = random.Random(2)
     rows = [(i, prose(dice, 40, lang), lang) for i in range(200) for lang in ("en", "de")]

@@ -25,9 +25,13 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     """Documents in a language that the labelled ones teach; a missing label is filled in.
 
     Documents without text or letters, and those in no language with enough
-    certainty, go.
+    certainty, go. If no document with a text is labelled, no language can be learned,
+    and every document with letters stays, without a label.
     """
-    found = docs.withColumn("_found", language_id.identified(F.col("text"), language_id.learn(docs)))
+    model = language_id.learn(docs)
+    if not model.languages:
+        return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
+    found = docs.withColumn("_found", language_id.identified(F.col("text"), model))
     return (found.where((F.col("_found.language") != language_id.UNDETERMINED)
                         & (F.col("_found.score") >= LEAST_PROBABILITY))
             .withColumn("lang", F.coalesce("lang", "_found.language")).drop("_found"))

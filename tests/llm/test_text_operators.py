@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 import xxhash
 
+import corpus_pipeline
 from carecycle.llm import language_id, mixing, quality_rules, repeated_text, secrets, simhash, site_quality, toxicity
 from rows import odd_documents, prose, write_documents
 
@@ -233,6 +234,13 @@ def test_languages_of_texts_never_seen(spark):
     assert {tuple(r.f) for r in odd.select(language_id.identified(odd["text"], model).alias("f")).collect()} == {("und", 0.0)}
 
 
+def test_documents_stay_where_none_has_a_language(spark):
+    rows = [(1, "one two", None), (2, "drei", None), (3, "12 ##", None), (4, None, None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_languages(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == rows[:2]
+
+
 def test_toxic_words_are_found_in_new_documents(spark):
     dice = random.Random(4)
     # "grumbleface" stands for an insult.

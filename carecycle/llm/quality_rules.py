@@ -1,7 +1,7 @@
 """Quality rules: fixed limits, then robust outliers among documents of one kind.
 
 Documents that pass the fixed limits are compared with those of the same language
-and source. Four transformed statistics make a vector. Mean and covariance come
+and source. Five transformed statistics make a vector. Mean and covariance come
 from the half of a group's vectors that lie closest together (minimum
 covariance determinant), so that junk cannot shift them, and vectors at a large
 Mahalanobis distance are rejected. All of it runs as Spark SQL expressions.
@@ -9,7 +9,7 @@ Mahalanobis distance are rejected. All of it runs as Spark SQL expressions.
 
 from __future__ import annotations
 
-from math import exp, factorial
+from math import erf, exp, gamma, sqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,9 @@ from carecycle.llm.common import WORD, read_table
 from carecycle.session import written
 
 WINDOW = 8
-#: Statistics of a vector, and the spread below which differences are of no interest.
-FEATURES = {"word_length": 0.15, "symbols": 0.08, "capitals": 0.08, "repeats": 0.15}
+#: Statistics of a vector, and the spread below which differences are of no interest. Most groups have next to
+#: no symbols; theirs is small enough to tell lists of links from text, and lets a text with a few signs pass.
+FEATURES = {"word_length": 0.15, "symbols": 0.03, "capitals": 0.08, "repeats": 0.15, "variety": 0.02}
 #: Share of a group's vectors that its mean and covariance rest on.
 CORE = 0.5
 #: Share of normal vectors that the distance limit would let pass.
@@ -29,16 +30,17 @@ SMALLEST_GROUP = 100
 ROUNDS = 4
 
 
-def chi_square_share(limit: float, even_degrees: int) -> float:
-    """Share of a chi-square distribution up to ``limit``, for even degrees of freedom."""
-    return 1 - exp(-limit / 2) * sum((limit / 2) ** i / factorial(i) for i in range(even_degrees // 2))
+def chi_square_share(limit: float, degrees: int) -> float:
+    """Share of a chi-square distribution up to ``limit``."""
+    x, odd = limit / 2, degrees % 2 / 2
+    return (erf(sqrt(x)) if odd else 1) - exp(-x) * sum(x ** (i + odd) / gamma(i + odd + 1) for i in range(degrees // 2))
 
 
-def chi_square_limit(share: float, even_degrees: int) -> float:
+def chi_square_limit(share: float, degrees: int) -> float:
     low, high = 0.0, 1000.0
     for _ in range(100):
         middle = (low + high) / 2
-        low, high = (middle, high) if chi_square_share(middle, even_degrees) < share else (low, middle)
+        low, high = (middle, high) if chi_square_share(middle, degrees) < share else (low, middle)
     return high
 
 
@@ -59,6 +61,7 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
         lines.alias("_lines"), F.transform("_words", lambda w: F.xxhash64(w)).alias("_hashes"))
     docs = docs.select(
         *[c for c in docs.columns if c not in ("_text", "_words", "_lines", "_hashes")],
+        F.size(F.array_distinct("_hashes")).cast("long").alias("n_distinct_words"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.when(F.size("_hashes") >= WINDOW, F.transform(
             F.sequence(F.lit(1), F.size("_hashes") - (WINDOW - 1)),
@@ -90,7 +93,8 @@ def _vectors(stats: DataFrame) -> DataFrame:
         "word_length": F.log(F.greatest(chars / words, F.lit(1.0))),
         "symbols": F.sqrt(F.col("n_symbols") / chars),
         "capitals": F.sqrt(F.col("n_capitals") / chars),
-        "repeats": F.sqrt(F.col("n_repeat_words") / words)})
+        "repeats": F.sqrt(F.col("n_repeat_words") / words),
+        "variety": F.log(F.greatest("n_distinct_words", F.lit(1))) / F.log(F.greatest(words, F.lit(2)))})
 
 
 def _cholesky(groups: DataFrame) -> DataFrame:

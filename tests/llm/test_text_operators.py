@@ -168,6 +168,18 @@ def test_outliers_go_where_they_are_two_fifths_of_a_group(spark):
     assert not kept & set(range(1000, 1200))
 
 
+def test_texts_of_few_words_and_lists_of_links_are_outliers(spark):
+    dice = random.Random(7)
+    rows = [(i, prose(dice, 80), "en", "a") for i in range(300)]
+    # Made-up junk: every word seven times over, and menus with a bar after every third word.
+    rows += [(1000 + i, " ".join(w for w in prose(dice, 12).split() for _ in range(7)), "en", "a") for i in range(10)]
+    rows += [(2000 + i, " | ".join(prose(dice, 3) for _ in range(27)), "en", "a") for i in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id for r in quality_rules.judged(docs).where("kept").collect()}
+    assert len(kept & set(range(300))) >= 297
+    assert not {i for i in kept if i >= 1000}
+
+
 def test_mix_comes_near_its_targets(spark, folder, documents):
     rows = mixing.document_mix(spark, folder).collect()
     source = {r[0]: r[3] for r in documents}

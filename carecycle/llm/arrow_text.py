@@ -34,21 +34,23 @@ def starts_of(size: int, offsets: np.ndarray) -> np.ndarray:
     return first[:size]
 
 
-def word_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Marks the bytes of words, and the first byte of each word."""
-    solid = ~_IS_SPACE[data]
+def word_starts(data: np.ndarray, offsets: np.ndarray,
+                apart: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Marks the bytes of words, and the first byte of each word; ``apart`` marks the bytes between words."""
+    solid = ~apart[data]
     return solid, solid & (starts_of(len(data), offsets) | ~np.concatenate(([False], solid[:-1])))
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The words (runs of anything but ASCII white space) of all texts, and each text's first word.
+def split_words(data: np.ndarray, offsets: np.ndarray,
+                apart: np.ndarray = _IS_SPACE) -> tuple[pa.Array, np.ndarray]:
+    """The words (runs of bytes not in ``apart``: ASCII white space) of all texts, and each text's first word.
 
     The second array has one more entry than there are texts: words
     ``at[i]`` to ``at[i + 1]`` belong to text ``i``.
     """
     if not len(data):
         return pa.array([], pa.large_string()), np.zeros(len(offsets), np.int64)
-    solid, begins = word_starts(data, offsets)
+    solid, begins = word_starts(data, offsets, apart)
     kept = np.concatenate(([0], np.cumsum(solid)))
     starts = np.flatnonzero(begins)
     return as_strings(data[solid], np.append(kept[starts], kept[-1])), np.searchsorted(starts, offsets)

@@ -24,6 +24,8 @@ UNDETERMINED = "und"
 #: Signs and digits taken off both ends of a word.
 AROUND_WORDS = "0123456789.,;:!?\"'()[]{}<>|#*$%&@/\\+-=_~`^"
 SMOOTHING = 0.1
+#: Bytes of text scored at once; the arrays of a slice take about twenty times as much.
+SLICE = 1 << 20
 
 
 @dataclass
@@ -147,10 +149,12 @@ def identified(text: Column, model: LanguageModel) -> Column:
     @F.arrow_udf("struct<language string, score double>")
     def classify_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield by_slices(texts, classify)
+            yield by_slices(texts, classify, SLICE)
 
     lettered = F.coalesce(F.regexp_like(text, F.lit(r"\p{L}")), F.lit(False))
-    return F.when(lettered, classify_batches(F.coalesce(text, F.lit("")))).otherwise(nothing)
+    # Spark would copy a deterministic function into each filter on its result and run it again there.
+    once = classify_batches.asNondeterministic()
+    return F.when(lettered, once(F.coalesce(text, F.lit("")))).otherwise(nothing)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,11 +6,22 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
 
+def limit_batches(spark: SparkSession, size: int = 4 << 20) -> None:
+    """Limits Arrow batches to about ``size`` bytes for the rest of the session, unless it has a limit of its own.
+
+    Batches are limited by rows otherwise, and ten thousand long texts at once fill a worker's memory.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if setting not in spark.conf.getAll:
+        spark.conf.set(setting, size)
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, end to end, and where each begins (and the last ends)."""
     wide = texts.cast(pa.large_string()) if pa.types.is_string(texts.type) else texts
@@ -84,4 +95,5 @@ def by_slices(texts: pa.Array, work: Callable[..., pa.Array], size: int = 4 << 2
         end = min(end, len(texts))
         results.append(work(*[column.slice(start, end - start) for column in columns]))
         start = end
+    pa.default_memory_pool().release_unused()  # a worker lives on between tasks, with all that it holds
     return results[0] if len(results) == 1 else pa.concat_arrays(results)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecycle.llm import byte_bpe, language_id, mixing, secrets, simhash
+from carecycle.llm.arrow_text import limit_batches
 from carecycle.llm.common import read_table
 from carecycle.session import written
 
@@ -28,6 +29,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     certainty, go. If no document with a text is labelled, no language can be learned,
     and every document with letters stays, without a label.
     """
+    limit_batches(spark)
     model = language_id.learn(docs)
     if not model.languages:
         return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
@@ -39,11 +41,13 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group whose fingerprints differ in at most four bits."""
+    limit_batches(spark)
     return simhash.keep_one_of_each_group(docs, shingle_words=4, max_bits=4)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with every secret in their texts masked."""
+    limit_batches(spark)
     return (docs.withColumn("text", secrets.without_secrets(F.col("text")))
             .withColumn("n_chars", F.length("text").cast("long")))
 
@@ -55,6 +59,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of every document of the mix."""
+    limit_batches(spark)
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
     return byte_bpe.encode_documents(docs, ranks).select("doc_id", "lang", "source", "token_ids")
 

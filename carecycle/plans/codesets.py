@@ -13,6 +13,8 @@ an error instead of looping.
 
 from __future__ import annotations
 
+import logging
+
 import uuid
 from threading import Lock
 
@@ -30,6 +32,8 @@ from carecycle.session import new_run_dir, written
 from carecycle.sources.storage import TableStore
 from carecycle.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 DEFAULT_RUN_DATE = "2025-01-01"
 DEFAULT_RUN_TS = "2025-01-01T00:00:00+00:00"
 ICD_CODE_TYPE = "ICD-10"
@@ -140,22 +144,20 @@ def unreachable_children(spark: SparkSession, responses: DataFrame, nodes: DataF
                          (F.col("_ok").isNotNull() & ~F.col("_ok")).alias("failed"))
 
 
-class IncompleteHierarchy(RuntimeError):
-    """A reached child URL has only failed fetches, so the extract would be incomplete."""
-
-
 def build_icd_extract(spark: SparkSession, responses: DataFrame,
                       run_date=DEFAULT_RUN_DATE) -> tuple[DataFrame, DataFrame]:
     """Leaf-code rows reached from the roots, and the listed child URLs never fetched.
 
-    Raises ``IncompleteHierarchy`` if a reached child URL has only failed
-    responses. Leaves are nodes with no ``child`` key, a code and a title.
+    Leaves are nodes with no ``child`` key, a code and a title. If a reached child
+    URL has only failed responses, the hierarchy is incomplete: the load fails,
+    which is logged, and gives no rows, so jobs that use it go on without it.
     """
     nodes = icd_nodes(responses)
     paths = icd_paths(spark, nodes)
     children = unreachable_children(spark, responses, nodes, paths)
-    if children.where("failed").limit(1).count() > 0:
-        raise IncompleteHierarchy("reachable diagnosis-code URLs whose fetches all failed")
+    if not children.where("failed").isEmpty():
+        log.warning("diagnosis codes not loaded: all fetches of a reachable URL failed")
+        return spark.createDataFrame([], ICD_EXTRACT_SCHEMA), spark.createDataFrame([], "url STRING")
     day = F.lit(as_date(run_date))
     leaves = (paths.join(nodes.withColumnRenamed("url", "node_url"), "node_url")
               .where(~F.col("has_child_key") & F.col("code").isNotNull() & F.col("has_title")))
@@ -177,11 +179,7 @@ def icd_code_extract(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE,
     appended and the result has no rows.
     """
     store = store or TableStore(spark, new_run_dir(spark, "icd_code_extract"))
-    try:
-        rows, skipped = build_icd_extract(spark, read_table(spark, root, "icd_responses"),
-                                          run_date)
-    except IncompleteHierarchy:
-        return spark.createDataFrame([], ICD_EXTRACT_SCHEMA)
+    rows, skipped = build_icd_extract(spark, read_table(spark, root, "icd_responses"), run_date)
     store.append(rows, "bronze", "icd_codes")
     store.publish(skipped, "bronze", "icd_skipped_urls")
     return store.read("bronze", "icd_codes")

@@ -3,8 +3,9 @@
 All steps share one run time and one table store. Each published table is a
 new committed version, so readers never see a table empty or half-written,
 and a rerun after a stop at any step rewrites the same tables from the same
-inputs. Silver histories are merged rather than rebuilt: a run whose bronze
-extract holds rows already seen leaves every history unchanged.
+inputs: extracts count as loaded only once silver has taken them in. Silver
+histories are merged rather than rebuilt: a run whose bronze extract holds rows
+already seen leaves every history unchanged.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ def refresh(spark: SparkSession, root: str, store: TableStore, run_ts=DEFAULT_RU
     def read(name: str) -> DataFrame:
         return read_table(spark, root, name)
 
-    # Sources to bronze: EMR extraction (audit log appended last), landed files,
+    # Sources to bronze: EMR extraction, landed files,
     # code-set extracts.
     config = read("load_config")
 
@@ -74,10 +75,11 @@ def refresh(spark: SparkSession, root: str, store: TableStore, run_ts=DEFAULT_RU
         if npi_rows.limit(1).count() > 0:
             store.publish(npi_rows, "bronze", "npi_extract")
 
-    _in_parallel(lambda: ingest.run_ingest(spark, config, ingest.emr_source(read), store, run_ts),
-                 lambda: landing.land_claims(read("claims"), store),
-                 lambda: landing.land_cpt_codes(read("cpt_codes"), store),
-                 land_icd, land_npi)
+    loads, *_ = _in_parallel(
+        lambda: ingest.run_ingest(spark, config, ingest.emr_source(read), store, run_ts, log_at_once=False),
+        lambda: landing.land_claims(read("claims"), store),
+        lambda: landing.land_cpt_codes(read("cpt_codes"), store),
+        land_icd, land_npi)
 
     # Bronze to silver.
     entries = ingest.active_loads(config)
@@ -137,6 +139,8 @@ def refresh(spark: SparkSession, root: str, store: TableStore, run_ts=DEFAULT_RU
         lambda: store.publish(codesets.merge_npi_history(store.read("silver", "npi_extract"),
                                                          read("npi_responses")), "silver", "npi_extract"))
 
+    ingest.log_loads(store, loads)
+
     # Silver to gold.
     def gold_fact() -> DataFrame:
         txn_hist = store.read("silver", "transactions")

@@ -120,11 +120,15 @@ def archive_previous(store: TableStore, entry: LoadEntry, run_ts: datetime) -> b
 def run_ingest(spark: SparkSession, config: DataFrame,
                source_for: Callable[[LoadEntry], DataFrame], store: TableStore,
                run_ts, audit: DataFrame | None = None, full_reload: bool = False,
-               parallelism: int = 4) -> DataFrame:
+               parallelism: int = 4, log_at_once: bool = True) -> DataFrame:
     """Extract every active entry to bronze and return the new audit rows.
 
     ``audit`` defaults to the store's audit log. With ``full_reload`` the
     audit log is emptied first, so every entry loads from 1900-01-01.
+
+    The next run extracts only what is newer than the log. A caller that passes the
+    extracts on sets ``log_at_once`` to false and appends the returned rows itself once
+    they have arrived (:func:`log_loads`); after a stop before that, the same rows come again.
     """
     run_ts = as_timestamp(run_ts)
     entries = active_loads(config)
@@ -149,10 +153,15 @@ def run_ingest(spark: SparkSession, config: DataFrame,
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(entries)))) as pool:
         results = list(pool.map(load, entries))
     new_rows = spark.createDataFrame(results, AUDIT_SCHEMA)
-    store.append(new_rows, "audit", "load_logs")
+    if log_at_once:
+        log_loads(store, new_rows)
     return new_rows
 
 
+def log_loads(store: TableStore, loads: DataFrame) -> None:
+    store.append(loads, "audit", "load_logs")
+
+
 # ------------------------------------------------------ EMR source tables
 
 # Source table of each configured EMR table name; patients are kept per

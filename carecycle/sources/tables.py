@@ -67,3 +67,47 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     schema = RAW_SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(table_path(root, name))
+
+
+#: Columns and types of the silver histories and of the gold tables made from them.
+HISTORY_SCHEMAS = {
+    "patients":
+        "PatientKey STRING, SRC_PatientID STRING, FirstName STRING, LastName STRING, MiddleName STRING, SSN STRING, "
+        "PhoneNumber STRING, Gender STRING, DOB DATE, Address STRING, SRC_ModifiedDate TIMESTAMP, datasource STRING, "
+        "is_quarantined BOOLEAN, insertedDate TIMESTAMP, modifiedDate TIMESTAMP, is_current BOOLEAN",
+    "encounters":
+        "EncounterID STRING, SRC_EncounterID STRING, PatientID STRING, EncounterDate DATE, EncounterType STRING, "
+        "ProviderID STRING, DepartmentID STRING, ProcedureCode INT, SRC_InsertedDate DATE, SRC_ModifiedDate DATE, "
+        "datasource STRING, is_quarantined BOOLEAN, audit_insertdate TIMESTAMP, audit_modifieddate TIMESTAMP, "
+        "is_current BOOLEAN",
+    "transactions":
+        "TransactionID STRING, SRC_TransactionID STRING, EncounterID STRING, PatientID STRING, ProviderID STRING, "
+        "DeptID STRING, VisitDate DATE, ServiceDate DATE, PaidDate DATE, VisitType STRING, Amount DECIMAL(18,2), "
+        "AmountType STRING, PaidAmount DECIMAL(18,2), ClaimID STRING, PayorID STRING, ProcedureCode INT, "
+        "ICDCode STRING, LineOfBusiness STRING, MedicaidID STRING, MedicareID STRING, SRC_InsertDate DATE, "
+        "SRC_ModifiedDate DATE, datasource STRING, is_quarantined BOOLEAN, audit_insertdate TIMESTAMP, "
+        "audit_modifieddate TIMESTAMP, is_current BOOLEAN",
+    "claims":
+        "ClaimID STRING, SRC_ClaimID STRING, TransactionID STRING, PatientID STRING, EncounterID STRING, "
+        "ProviderID STRING, DeptID STRING, ServiceDate DATE, ClaimDate DATE, PayorID STRING, "
+        "ClaimAmount DECIMAL(18,2), PaidAmount DECIMAL(18,2), ClaimStatus STRING, PayorType STRING, "
+        "Deductible DECIMAL(18,2), Coinsurance DECIMAL(18,2), Copay DECIMAL(18,2), SRC_InsertDate DATE, "
+        "SRC_ModifiedDate DATE, datasource STRING, is_quarantined BOOLEAN, audit_insertdate TIMESTAMP, "
+        "audit_modifieddate TIMESTAMP, is_current BOOLEAN",
+    "npi_extract":
+        "npi_id STRING, first_name STRING, last_name STRING, position STRING, organisation_name STRING, "
+        "last_updated STRING, refreshed_at DATE, inserted_date DATE, modified_date DATE, is_current BOOLEAN",
+}
+GOLD_SCHEMAS = {
+    "fact_transactions":
+        "TransactionID STRING, SRC_TransactionID STRING, EncounterID STRING, FK_PatientID STRING, FK_ProviderID STRING, "
+        "FK_DeptID STRING, ICDCode STRING, ProcedureCode INT, VisitType STRING, ServiceDate DATE, PaidDate DATE, "
+        "Amount DECIMAL(18,2), AmountType STRING, PaidAmount DECIMAL(18,2), ClaimID STRING, datasource STRING, "
+        "refreshed_at TIMESTAMP",
+    "dim_patients":
+        "PatientKey STRING, SRC_PatientID STRING, FirstName STRING, LastName STRING, MiddleName STRING, SSN STRING, "
+        "PhoneNumber STRING, DOB DATE, Gender STRING, Address STRING, datasource STRING",
+    "dim_npi":
+        "npi_id STRING, FirstName STRING, LastName STRING, organisationName STRING, position STRING, "
+        "last_updated STRING, refreshed_at TIMESTAMP",
+}

@@ -10,6 +10,7 @@ import pytest
 
 from carecycle.plans import codesets
 from conftest import data_dir
+from tables import day, txn, write_tables
 
 
 def _parse(body) -> dict:
@@ -288,3 +289,20 @@ def test_registry_changes_list_the_fields_that_differ(spark, folder):
            for r in codesets.provider_registry_changes(spark, root).collect()}
     assert got == expected
     assert all(r[3] for r in got)
+
+
+def test_a_failed_diagnosis_fetch_stops_no_other_job(spark, tmp_path):
+    """One listed child answers 500 only (made up): no codes are loaded, charges are still reported."""
+    url, at = "https://icd.test/", dt.datetime(2024, 1, 1)
+    root = write_tables(spark, tmp_path, {
+        "icd_responses": [
+            {"url": url + "root", "status": 200, "fetched_at": at, "body": json.dumps(
+                {"@id": url + "root", "child": [url + "a", url + "b"]})},
+            {"url": url + "a", "status": 200, "fetched_at": at, "body": json.dumps(
+                {"@id": url + "a", "code": "A1", "title": {"@language": "en", "@value": "Cholera"}})},
+            {"url": url + "b", "status": 500, "fetched_at": at, "body": "{}"}],
+        "billing_transactions": [txn("T1", 10.0, day("2024-01-02"), ICDCode="A1")]})
+    for job in (codesets.icd_code_extract, codesets.silver_icd_codes, codesets.gold_dim_diagnosis):
+        assert job(spark, root).count() == 0
+    summary = codesets.diagnosis_charge_summary(spark, root).first()
+    assert (summary.ICDCode, summary.code_description, summary.lines) == ("A1", None, 1)

@@ -16,6 +16,8 @@ from carecycle.operators.graph import connected_components
 from carecycle.operators.versions import latest_per_key
 from carecycle.plans import entities as E
 from carecycle.plans import gold as G
+from carecycle.session import new_run_dir
+from carecycle.sources.storage import TableStore
 
 DEFAULT_AT = "2023-06-30T00:00:00+00:00"
 
@@ -132,6 +134,35 @@ def patient_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------ reference SQL (DuckDB)
 
+MASTER_FIELDS = ["FirstName", "LastName", "MiddleName", "SSN", "PhoneNumber", "Gender", "DOB", "Address"]
+
+
+def patient_master_index(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """One record per person of both hospitals, with the patient keys it stands for.
+
+    Each field has the value of the member record that was modified last among those
+    that have one (of equal times, the smallest key); blank text is no value. Members with different
+    SSNs or birth dates call for a review. ``gold/patient_persons`` maps every key to its person.
+    """
+    store = store or TableStore(spark, new_run_dir(spark, "patient_master_index"))
+    person = F.col("person_id")
+    groups = patient_identity_clusters(spark, root)
+    persons = store.publish(
+        groups.join(groups.groupBy("cluster_id").agg(F.min("PatientKey").alias("person_id")), "cluster_id")
+        .select("PatientKey", "person_id"), "gold", "patient_persons")
+    members = E.current_patients(spark, root).join(persons, "PatientKey")
+
+    def newest(c: str) -> Column:
+        filled = F.trim(F.col(c).cast("string")) != ""
+        newest_first = F.struct((-F.unix_micros("SRC_ModifiedDate")).alias("age"), "PatientKey", c)
+        return F.min(F.when(filled, newest_first))[c].alias(c)
+
+    differ = [F.coalesce(F.min(c) != F.max(c), F.lit(False)) for c in ("SSN", "DOB")]
+    return (members.groupBy(person).agg(F.array_sort(F.collect_list("PatientKey")).alias("patient_keys"),
+                                        *[newest(c) for c in MASTER_FIELDS],
+                                        (differ[0] | differ[1]).alias("needs_review")))
+
+
 _PATIENT_ROWS_SQL = """
 p AS (
   SELECT PatientID, FirstName, LastName, MiddleName, SSN, PhoneNumber, Gender, DOB, Address,

@@ -106,8 +106,11 @@ def cross_hospital_patient_match(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fold(c: Column) -> Column:
-    """Trimmed of white space and without case, for name comparison; ``ß`` equals ``SS``."""
-    return F.upper(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
+    """Trimmed of white space and without case, for name comparison; ``ß`` equals ``SS``.
+
+    The dotless ``ı`` is a letter of its own, but its capital is that of ``i``, so it is set apart first.
+    """
+    return F.upper(F.translate(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""), "ı", "\ue000"))
 
 
 def patient_identity_clusters(spark: SparkSession, root: str) -> DataFrame:

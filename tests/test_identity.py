@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from carecycle.plans import identity
 from conftest import data_dir
 
@@ -61,3 +63,9 @@ def test_linkage_links_every_exact_cross_hospital_match(spark):
     links = {(r.hosa_patient_key, r.hosb_patient_key)
              for r in identity.probabilistic_patient_linkage(spark, root).collect() if r.is_match}
     assert exact and exact <= links
+
+
+def test_names_compare_without_case_but_keep_their_letters(spark):
+    names = spark.createDataFrame([("Groß ", "GROSS"), ("Yılmaz", "YILMAZ"), ("yilmaz", "YILMAZ"), ("Éva", " éVA")], "a STRING, b STRING")
+    same = names.select((identity._fold(F.col("a")) == identity._fold(F.col("b"))).alias("same"))
+    assert [r.same for r in same.collect()] == [True, False, True, True]

@@ -55,6 +55,11 @@ RAW_SCHEMAS = {
                    "watermark STRING, is_active INT, targetpath STRING",
     "load_logs": "data_source STRING, tablename STRING, numberofrowscopied BIGINT, "
                  "watermarkcolumnname STRING, loaddate TIMESTAMP",
+    "remittances": "RemitID STRING, ClaimID STRING, PayorID STRING, RemitDate DATE, Decision STRING, "
+                   "BilledAmount DOUBLE, PaidAmount DOUBLE, "
+                   "Adjustments ARRAY<STRUCT<ReasonCode: STRING, Amount: DOUBLE>>, datasource STRING",
+    "adt_messages": "MessageID STRING, EncounterID STRING, PatientID STRING, EventType STRING, EventTime TIMESTAMP, "
+                    "DepartmentID STRING, ReceivedTime TIMESTAMP, datasource STRING",
 }
 
 

@@ -89,10 +89,11 @@ def plan_mix(sized: DataFrame, weight: Column, max_epochs: float, total: float |
 
 def draws(docs: DataFrame, plan: DataFrame, source: str, draw: Column, into: str = "times") -> DataFrame:
     """``docs`` with the number of times that the mix takes each document."""
-    chosen = plan.select(F.col("source").alias("_of"), "passes", "last_draw")
+    chosen = plan.select(*[F.col(c).alias(f"_{n}") for c, n in (
+        ("source", "of"), ("passes", "passes"), ("last_draw", "last_draw"))])
     return (docs.withColumn("_draw", draw).join(chosen, F.col(source).eqNullSafe(F.col("_of")))
-            .withColumn(into, F.col("passes") + F.when(F.col("_draw") <= F.col("last_draw"), 1).otherwise(0))
-            .drop("_of", "_draw", "passes", "last_draw"))
+            .withColumn(into, F.col("_passes") + F.when(F.col("_draw") <= F.col("_last_draw"), 1).otherwise(0))
+            .drop("_of", "_draw", "_passes", "_last_draw"))
 
 
 def repeating_weights(*weights: float) -> Column:

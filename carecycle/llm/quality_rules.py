@@ -28,6 +28,8 @@ PASSING = 0.997
 #: A source with fewer documents in a language is judged with that language's other small ones.
 SMALLEST_GROUP = 100
 ROUNDS = 4
+RESULTS = ["n_words", "word_chars", "n_symbols", "n_capitals", "n_distinct_words", "n_dup_lines", "n_repeat_words",
+           "base_failed", "distance", "kept"]
 
 
 def chi_square_share(limit: float, degrees: int) -> float:
@@ -161,14 +163,18 @@ def judged(docs: DataFrame, text: str = "text", language: str = "lang", source:
     """``docs`` without the text, with its statistics, ``base_failed``, ``distance`` and ``kept``.
 
     ``distance`` is NULL for documents that fail the fixed limits; they take no
-    part in the comparison.
+    part in the comparison. Columns of ``docs`` that have the name of a result give way to it.
     """
-    stats = written(text_statistics(docs, text).withColumn("base_failed", fails_limits()), "quality")
-    passed = outlier_distances(stats.where(~F.col("base_failed")), language, source)
+    others = [c for c in docs.columns if c != text and c.lower() not in RESULTS]
+    packed = docs.select(F.struct(*others).alias("row"), F.col(text).alias("text"), F.col(language).alias("language"),
+                         F.col(source).alias("source"))
+    stats = written(text_statistics(packed).withColumn("base_failed", fails_limits()), "quality")
+    passed = outlier_distances(stats.where(~F.col("base_failed")), "language", "source")
     limit = chi_square_limit(PASSING, len(FEATURES))
     return (passed.withColumn("kept", F.col("distance") <= limit)
             .unionByName(stats.where("base_failed").withColumns(
-                {"distance": F.lit(None).cast("double"), "kept": F.lit(False)})))
+                {"distance": F.lit(None).cast("double"), "kept": F.lit(False)}))
+            .select("row.*", *RESULTS))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

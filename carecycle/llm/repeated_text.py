@@ -187,10 +187,11 @@ def without_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", tex
 
     A null text counts as empty. ``kept`` is binary, as a cut may fall within a character.
     Of rows with the same key and text, the one whose other columns come first as JSON
-    keeps what is left of the text; the others repeat it as a whole.
+    keeps what is left of the text; the others repeat it as a whole. Columns of ``docs``
+    that have the name of a result give way to it.
     """
     spans = written(repeated_spans(docs, length, key, text).groupBy("doc")
-                    .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")), "repeats")
+                    .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_spans")), "repeats")
     whole = F.coalesce(text, F.lit(""))
     size = F.octet_length(whole)
     copied = written(docs.where(size >= length).groupBy(_identity(key, text).alias("_doc")).count()
@@ -209,7 +210,7 @@ def without_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", tex
     rows = named.join(copied, "_doc", "left_anti").withColumn("_copy", F.lit(False)).unionByName(copies)
     everything = F.array(F.struct(F.lit(0).cast("long").alias("start"), size.cast("long").alias("end")))
     return (rows.join(spans.withColumnRenamed("doc", "_doc"), "_doc", "left")
-            .withColumn("_cut", cut(whole, F.when(F.col("_copy"), everything).otherwise(F.col("spans"))))
+            .withColumn("_cut", cut(whole, F.when(F.col("_copy"), everything).otherwise(F.col("_spans"))))
             .withColumns({"kept": F.col("_cut.kept"), "n_spans": F.col("_cut.n_spans"),
                           "n_bytes": size.cast("long")})
-            .drop("_doc", "_copy", "_cut", "spans"))
+            .drop("_doc", "_copy", "_cut", "_spans"))

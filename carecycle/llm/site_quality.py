@@ -53,13 +53,19 @@ def shrinkage(groups: DataFrame) -> float:
         return 1.0
     inside = total["within"] / (total["n"] - total["groups"])
     between = (total["between"] - total["groups"] * inside) / total["n"]
-    return min(inside / between, 1e6) if between > 0 else 1e6
+    return max(1e-6, min(inside / between, 1e6)) if between > 0 else 1e6
 
 
-def site_priors(scored: DataFrame) -> DataFrame:
-    """``site``, ``section`` and the section's shrunken ``prior``, from all documents' own probability ``own``.
+def shrunk(n: Column, total: Column, prior: Column, strength: Column) -> Column:
+    """The mean of ``n`` values that add up to ``total``, drawn toward ``prior`` as if that stood for ``strength`` more."""
+    return (total + strength * prior) / (n + strength)
 
-    Sums are taken per section first, so a site of any size costs a few rows.
+
+def site_sums(scored: DataFrame) -> DataFrame:
+    """One row per ``site`` and ``section`` with what their priors are made of, from all documents' own probability ``own``.
+
+    ``site_n``, ``site_total`` and ``site_strength`` belong to the site, ``n``, ``total`` and ``strength``
+    to the section. Sums are taken per section first, so a site of any size costs a few rows.
     """
     sections = written(
         scored.groupBy("site", "section")
@@ -73,19 +79,31 @@ def site_priors(scored: DataFrame) -> DataFrame:
                                      (squares - total ** 2 / F.sum("n")).alias("site_within"))
         .select("site", F.col("sum_n").alias("n"), F.col("site_mean").alias("mean"),
                 F.col("site_within").alias("within"), F.lit(overall).cast("double").alias("prior")), "sites")
+    of_site = sites.select(F.col("site").alias("of"), F.col("n").alias("site_n"),
+                           (F.col("n") * F.col("mean")).alias("site_total"), F.lit(shrinkage(sites)).alias("site_strength"),
+                           F.col("prior").alias("overall"))
+    of_site = of_site.withColumn("prior", shrunk(*[F.col(c) for c in ("site_n", "site_total", "overall", "site_strength")]))
+    nested = written(sections.join(of_site, F.col("site").eqNullSafe(F.col("of"))).drop("of"), "sites")
+    return nested.select("site", "section", "n", (F.col("n") * F.col("mean")).alias("total"),
+                         F.lit(shrinkage(nested)).alias("strength"), "site_n", "site_total", "site_strength", "overall")
 
-    def shrunk(strength: float) -> Column:
-        return (F.col("n") * F.col("mean") + strength * F.col("prior")) / (F.col("n") + strength)
 
-    of_site = sites.select(F.col("site").alias("of"), shrunk(shrinkage(sites)).alias("prior"))
-    nested = written(sections.join(of_site, F.col("site").eqNullSafe(F.col("of"))).drop("of"), "sites")
-    return written(nested.select("site", "section", shrunk(shrinkage(nested)).alias("prior"),
-                                 F.lit(overall).cast("double").alias("overall")), "sites")
+def with_priors(scored: DataFrame) -> DataFrame:
+    """``scored`` with ``overall``, the mean of all, and ``prior``, what the others of its section and site let expect.
+
+    A document's own evidence is no part of its prior, so it counts once; alone on its site, it gets the mean of all.
+    """
+    sums = written(site_sums(scored), "sites").withColumnsRenamed({"site": "of_site", "section": "of_section"})
+    own, one = F.col("own"), F.lit(1)
+    of_site = shrunk(F.col("site_n") - one, F.col("site_total") - own, F.col("overall"), F.col("site_strength"))
+    prior = shrunk(F.col("n") - one, F.col("total") - own, of_site, F.col("strength"))
+    return (scored.join(sums, F.col("site").eqNullSafe(F.col("of_site")) & F.col("section").eqNullSafe(F.col("of_section")))
+            .select(*scored.columns, prior.alias("prior"), "overall"))
 
 
 def scored_documents(docs: DataFrame, labels: DataFrame, site: str, section: str, key: str = "doc_id",
                      text: str = "text", label: str = "quality", labelled_rows: int = 200_000) -> DataFrame:
-    """``key``, ``own`` (probability from the text alone), ``prior`` (of its section) and ``score`` of every row.
+    """``key``, ``own`` (probability from the text alone), ``prior`` (from the others of its section) and ``score`` of every row.
 
     The classifier learns from about ``labelled_rows`` labels at most; site averages
     cover all documents. NULL sites and sections are groups of their own, and a
@@ -105,10 +123,8 @@ def scored_documents(docs: DataFrame, labels: DataFrame, site: str, section: str
     else:
         own = measured.withColumn("own", F.lit(0.5))
     own = written(own.select("key", "site", "section", "own"), "sites")
-    priors = site_priors(own).withColumnsRenamed({"site": "of_site", "section": "of_section"})
-    joined = own.join(priors, F.col("site").eqNullSafe(F.col("of_site")) & F.col("section").eqNullSafe(F.col("of_section")))
     total = log_odds(F.col("own")) + log_odds(F.col("prior")) - log_odds(F.col("overall"))
-    return joined.select(F.col("key").alias(key), "own", "prior", (1 / (1 + F.exp(-total))).alias("score"))
+    return with_priors(own).select(F.col("key").alias(key), "own", "prior", (1 / (1 + F.exp(-total))).alias("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -270,11 +270,32 @@ def test_sparse_sites_stay_near_the_average(spark):
     rows = [("big", "a", 0.8), ("big", "a", 1.0), ("big", "b", 0.1), ("big", "b", 0.3)] * 250
     rows += [("tiny", "a", 0.0), ("other", "a", 0.6)] * 2
     scored = spark.createDataFrame(rows, "site string, section string, own double")
-    prior = {(r.site, r.section): r.prior for r in site_quality.site_priors(scored).collect()}
+    prior = {(r.site, r.section): r.prior for r in site_quality.with_priors(scored).collect()}
     assert prior["big", "a"] > 0.85 and prior["big", "b"] < 0.25
     assert 0.0 < prior["tiny", "a"] < prior["other", "a"]
 
 
+def test_own_evidence_is_no_part_of_the_prior(spark):
+    rows = [("big", "a", 0.8), ("big", "a", 0.6), ("big", "b", 0.1), ("big", "b", 0.2), (None, None, 0.9), ("lone", "a", 0.0)]
+    got = site_quality.with_priors(spark.createDataFrame(rows, "site string, section string, own double")).collect()
+    overall = sum(own for *_, own in rows) / len(rows)
+    assert [r.prior for r in got if r.site != "big"] == pytest.approx([overall] * 2)
+    # Of two in a section, each is judged by the other.
+    prior = {r.own: r.prior for r in got}
+    assert prior[0.6] > prior[0.8] and prior[0.1] > prior[0.2]
+
+
+def test_columns_named_like_results_or_helpers(spark):
+    dice = random.Random(8)
+    names = ["n_words", "Distance", "group", "count", "spans", "n_spans", "passes", "last_draw", "l", "s", "row", "size"]
+    rows = [(i, prose(dice, 60), "en", "a", *["x"] * len(names)) for i in range(20)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *names])
+    judged = quality_rules.judged(docs)
+    assert {r.group + r.spans + r.l for r in judged.collect()} == {"xxx"} and dict(judged.dtypes)["n_words"] == "bigint"
+    assert len(repeated_text.without_repeats(docs).where("spans = 'x' and n_spans = 0").collect()) == 20
+    assert len(mixing.mixed_documents(docs, mixing.repeating_weights(1)).where("passes = 'x'").collect()) == 20
+
+
 def test_weak_signs_in_long_unbroken_texts():
     # Made-up credentials beside strings of many parts, which must not be searched from every part anew.
     start = "user=bob key aB3dE5gH7jK9mN1pQ3sT5 token=aB3dE5gH7jK9mN1pQ3sT5 x://"

@@ -117,6 +117,9 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int, segment_groups: in
     ``fingerprints`` has one column of distinct longs. Values are compared only
     within a cell (see :func:`cells`). A pair that shares several cells is taken
     in the first one. More groups make cells smaller and more numerous.
+
+    The planner takes the cells for no larger than the values they come from, of
+    which each has dozens; a sort-merge join keeps them from being broadcast.
     """
     groups = segment_groups or max_bits + 3
     value = fingerprints.columns[0]
@@ -126,7 +129,7 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int, segment_groups: in
     agreeing = F.lit(0)
     for g, mask in enumerate(_group_masks(groups)):
         agreeing = agreeing + F.when(differing.bitwiseAND(F.lit(mask)) == 0, F.lit(1 << g)).otherwise(0)
-    return (spread.join(other, ["groups", "counts"])
+    return (spread.join(other.hint("merge"), ["groups", "counts"])
             .where((F.col("a") < F.col("b"))
                    & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
                    & (agreeing.bitwiseAND(F.col("up_to")) == F.col("groups")))

@@ -88,6 +88,13 @@ def test_fingerprints_and_groups(spark, folder, documents):
         assert got[doc_id].component_id == smallest.get(group[bits])
 
 
+def test_cells_of_fingerprints_are_never_broadcast(spark):
+    pairs = simhash.near_fingerprints(spark.range(100), max_bits=4)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert pairs.count() == sum((a ^ b).bit_count() <= 4 for a in range(100) for b in range(a + 1, 100))
+
+
 def test_one_document_of_each_group_stays(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     kept = simhash.keep_one_of_each_group(docs)

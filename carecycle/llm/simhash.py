@@ -145,16 +145,20 @@ def group_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     without words share fingerprint 0. Copies have one fingerprint and are
     compared as one. A row without key has its group's component, and NULL if no
     row of the group has a key.
+
+    Tables with a row per fingerprint are joined by sort and merge, so the memory
+    of Spark's driver does not depend on the number of documents.
     """
     marked = written(docs.select(F.col(key).alias("key"), fingerprint(F.col(text), shingle_words).alias("a")),
                      "fingerprints")
     values = written(marked.groupBy("a").agg(F.min("key").alias("smallest")), "fingerprints")
     linked = link_components(near_fingerprints(values.select("a"), max_bits))
     group = F.coalesce("component", "a")
-    grouped = values.join(linked, values["a"] == linked["node"], "left").select("a", group.alias("group"), "smallest")
+    grouped = (values.join(linked.hint("merge"), values["a"] == linked["node"], "left")
+               .select("a", group.alias("group"), "smallest"))
     smallest = grouped.groupBy("group").agg(F.min("smallest").alias("component_id"))
-    components = written(grouped.join(smallest, "group").select("a", "component_id"), "fingerprints")
-    return (marked.join(components, "a")
+    components = written(grouped.join(smallest.hint("merge"), "group").select("a", "component_id"), "fingerprints")
+    return (marked.join(components.hint("merge"), "a")
             .select(F.col("key").alias(key), F.col("a").alias("fingerprint"), "component_id"))
 
 

@@ -12,6 +12,7 @@ import xxhash
 
 import corpus_pipeline
 from carecycle.llm import language_id, mixing, quality_rules, repeated_text, secrets, simhash, site_quality, toxicity
+from carecycle.session import written
 from rows import odd_documents, prose, write_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -95,6 +96,21 @@ def test_cells_of_fingerprints_are_never_broadcast(spark):
     assert pairs.count() == sum((a ^ b).bit_count() <= 4 for a in range(100) for b in range(a + 1, 100))
 
 
+def test_fingerprints_of_documents_are_never_broadcast(spark, monkeypatch):
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(simhash, "written", lambda df, label: written(noted(df), label))
+    docs = spark.createDataFrame([(1, "a b c d e"), (2, "A b c d e"), (3, "v w x y z"), (4, None)],
+                                 "doc_id long, text string")
+    got = noted(simhash.group_documents(docs)).orderBy("doc_id").collect()
+    assert [r.component_id for r in got] == [1, 1, 3, 4]
+    assert "SortMergeJoin" in plans[-1] and not any("Broadcast" in p for p in plans)
+
+
 def test_one_document_of_each_group_stays(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     kept = simhash.keep_one_of_each_group(docs)

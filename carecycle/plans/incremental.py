@@ -36,9 +36,14 @@ def create_tables(store: TableStore) -> None:
 
 
 def replace_table(store: TableStore, rows: DataFrame, layer: str, name: str) -> DataFrame:
-    """Publish ``rows`` with the columns and types that the table was created with."""
+    """Publish ``rows`` with the columns and types that the table was created with.
+
+    Silver histories are clustered by key, so the next merge shuffles only what arrived.
+    """
     kept = store.read(layer, name).schema
-    return store.publish(rows.select(*[F.col(f.name).cast(f.dataType) for f in kept.fields]), layer, name)
+    rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in kept.fields])
+    return (store.publish_clustered(rows, layer, name, KEYS[name]) if layer == "silver"
+            else store.publish(rows, layer, name))
 
 
 def merge_arrivals(spark: SparkSession, root: str, store: TableStore, since: date | None = None,

@@ -42,6 +42,28 @@ def test_report_of_a_later_run(spark, tmp_path):
     assert got == {name: (0, 0, 0, 0, 0) for name in ("patients", "encounters", "claims", "npi")}
 
 
+def test_a_silver_history_is_read_by_key_without_a_shuffle(spark, tmp_path, capsys):
+    """Whatever its size, and nothing is left in the catalog."""
+    def shuffles(df):
+        capsys.readouterr()
+        df.explain()
+        return capsys.readouterr().out.count("Exchange hashpartitioning")
+
+    store, built = TableStore(spark, str(tmp_path / "it's a store")), silver.build_encounter_history(spark, data_dir("sf0.001"))
+    store.publish(built, "silver", "encounters")
+    incremental.replace_table(store, built, "silver", "encounters")
+    history, arrived = store.read("silver", "encounters"), spark.createDataFrame([("made up",)], "EncounterID string")
+    assert rows(history) == rows(built)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert shuffles(incremental.changes(history, store.read("silver", "encounters"), "EncounterID")) == 0
+        assert shuffles(history.join(arrived, "EncounterID", "left_anti")) == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("clustered_")]
+
+
 class Stopped(Exception):
     pass
 

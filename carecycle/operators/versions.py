incremental_refresh: merges read arriving rows once per kind, not once per filter

Symptom: incremental_refresh read its source tables up to seven times for each merge and built the same history versions two or three times.
Evidence: At 0.12 GB of input it read 54.1 million rows and 765 MB of shuffle, though the source tables hold 3.6 million rows. Plans showed full scans and rebuilds under filters that ask for rows both with and without a key, which Spark doesn't recognise as empty.
Fix: Merges now split arriving rows by whether they have a key before building versions, and say which kind they pass on. A version that replaces one of the same time is found in the window that orders the versions, not by another join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3394 -> 3363 s, shuffle 5.60 -> 5.33 GB, spill 0.00 -> 0.00 GB, read 14.89 -> 8.90 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 520 -> 520 MB; at 6 GB of input CPU 12497 -> 12294 s, shuffle 33.59 -> 31.93 GB, spill 0.00 -> 0.00 GB, read 85.87 -> 50.77 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 3308 -> 2565 s, shuffle 5.58 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 14.82 -> 8.87 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 520 -> 520 MB.

@@ -49,7 +49,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[Column
 
 def history_from_batches(df: DataFrame, key: str, batch: str, version: Sequence[Column | str],
                          row: Sequence[str], insert_col: str, modify_col: str,
-                         current_col: str = "is_current") -> DataFrame:
+                         current_col: str = "is_current", keyed: bool | None = None) -> DataFrame:
     """Type 2 history from daily batches, as if each batch were merged in turn.
 
     ``df`` holds the source rows with their ``key`` and batch date ``batch``;
@@ -63,16 +63,19 @@ def history_from_batches(df: DataFrame, key: str, batch: str, version: Sequence[
     modification date, a tracked column, so a later batch always differs
     from the current version.
 
+    Rows with and without a key are read apart. A caller that knows that all rows
+    have a key, or that none has one, says so with ``keyed`` and saves the other reading.
+
     Returns ``key``, ``batch``, the ``row`` columns and the three audit columns.
     """
     loaded = df.where(F.col(batch).isNotNull())
     cols = [c for c in row if c not in (key, batch)]
 
-    keyed = loaded.where(F.col(key).isNotNull()).repartition(key)
+    with_key = loaded.where(F.col(key).isNotNull()).repartition(key)
     fields = [_as_col(v).alias(f"_v{i}") for i, v in enumerate(version)]
     fields += [F.col(c) for c in cols]
     picked = (
-        keyed.groupBy(key, batch).agg(F.max(F.struct(*fields)).alias(_PICK))
+        with_key.groupBy(key, batch).agg(F.max(F.struct(*fields)).alias(_PICK))
         .select(key, batch, *[F.col(f"{_PICK}.{c}").alias(c) for c in cols])
         .withColumn("_run", next_midnight(batch))
     )
@@ -93,6 +96,8 @@ def history_from_batches(df: DataFrame, key: str, batch: str, version: Sequence[
         .withColumn(current_col, F.lit(True))
     )
     final = [key, batch, *cols, insert_col, modify_col, current_col]
+    if keyed is not None:
+        return (versions if keyed else nulls).select(*final)
     return versions.select(*final).unionByName(nulls.select(*final))
 
 
@@ -112,41 +117,47 @@ def current_and_unkeyed(df: DataFrame, key: str, batch: str, version: Sequence[C
 
 
 def merge_history(history: DataFrame, history_rows: DataFrame, new_rows: DataFrame, key: str,
-                  batch: str, build) -> DataFrame:
+                  batch: str, build: Callable[[DataFrame], DataFrame],
+                  build_unkeyed: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Merge new source rows into a daily-batch history, late rows included.
 
     ``history_rows`` is the history turned back into the source rows its
     versions were picked from, ``new_rows`` the new source rows (both with the
     ``key`` and ``batch`` columns), and ``build`` turns source rows into
-    history rows. Only keys present in the new rows are rebuilt; since every
-    version keeps the row that won its day, rebuilding from those rows plus
-    the new ones equals rebuilding from every row ever seen, and merging rows
-    already merged changes nothing.
+    history rows; ``build_unkeyed``, if given, does so for rows without a key.
+    Only keys present in the new rows are rebuilt; since every version keeps the
+    row that won its day, rebuilding from those rows plus the new ones equals
+    rebuilding from every row ever seen, and merging rows already merged changes
+    nothing.
     """
-    touched = (new_rows.where(F.col(key).isNotNull() & F.col(batch).isNotNull())
-               .select(key).distinct())
-    rebuilt = build(history_rows.join(touched, key, "left_semi").unionByName(new_rows))
+    arrived = new_rows.where(F.col(batch).isNotNull())
+    keyed, unkeyed = arrived.where(F.col(key).isNotNull()), arrived.where(F.col(key).isNull())
+    touched = keyed.select(key).distinct()
+    rebuilt = build(history_rows.join(touched, key, "left_semi").unionByName(keyed))
     kept = history.where(F.col(key).isNotNull()).join(touched, key, "left_anti")
-    nulls = (history.where(F.col(key).isNull())
-             .unionByName(rebuilt.where(F.col(key).isNull())).dropDuplicates())
-    return kept.unionByName(rebuilt.where(F.col(key).isNotNull())).unionByName(nulls)
+    nulls = history.where(F.col(key).isNull()).unionByName((build_unkeyed or build)(unkeyed)).dropDuplicates()
+    return kept.unionByName(rebuilt).unionByName(nulls)
 
 
 def add_versions(history: DataFrame, new: DataFrame, key: str, insert_col: str, modify_col: str,
                  current_col: str = "is_current",
-                 starts: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                 starts: Callable[[DataFrame], DataFrame] | None = None,
+                 unkeyed: DataFrame | None = None) -> DataFrame:
     """A history with the versions of another one added, each in its place in time.
 
     Both have one version per key and insertion time; where they share one, that
     of ``new`` stays, so adding the same versions again changes nothing. ``starts``
     may drop versions that do not differ from the one before them. Only keys
-    present in ``new`` are renewed; rows with a NULL key are kept once each.
+    present in ``new`` are renewed; rows with a NULL key are kept once each. Given
+    as ``unkeyed``, they are not looked for in ``new``.
     """
-    keyed = new.where(F.col(key).isNotNull())
+    keyed = new.where(F.col(key).isNotNull()) if unkeyed is None else new
     touched = keyed.select(key).distinct()
-    earlier = (history.join(touched, key, "left_semi")
-               .join(keyed.select(key, insert_col), [key, insert_col], "left_anti"))
-    versions = earlier.unionByName(keyed)
+    both = (history.join(touched, key, "left_semi").withColumn("_new", F.lit(False))
+            .unionByName(keyed.withColumn("_new", F.lit(True))))
+    after = F.lead(insert_col).over(Window.partitionBy(key).orderBy(insert_col, "_new"))
+    versions = (both.withColumn("_replaced", F.coalesce(after == F.col(insert_col), F.lit(False)))
+                .where(~F.col("_replaced")).drop("_new", "_replaced"))
     if starts is not None:
         versions = starts(versions)
     following = F.lead(insert_col).over(Window.partitionBy(key).orderBy(insert_col))
@@ -154,7 +165,7 @@ def add_versions(history: DataFrame, new: DataFrame, key: str, insert_col: str,
                .withColumn(modify_col, F.coalesce("_next", insert_col))
                .withColumn(current_col, F.col("_next").isNull()))
     others = history.where(F.col(key).isNotNull()).join(touched, key, "left_anti")
-    unkeyed = (history.where(F.col(key).isNull())
-               .unionByName(new.where(F.col(key).isNull())).dropDuplicates())
-    return (renewed.select(*history.columns).unionByName(others).unionByName(unkeyed)
+    nulls = (history.where(F.col(key).isNull())
+             .unionByName(new.where(F.col(key).isNull()) if unkeyed is None else unkeyed).dropDuplicates())
+    return (renewed.select(*history.columns).unionByName(others).unionByName(nulls)
             .select(*history.columns))

@@ -358,8 +358,9 @@ def merge_npi_history(history: DataFrame | None, responses: DataFrame) -> DataFr
     new = build_npi_history(responses)
     if history is None:
         return new
+    # Observations always have a number.
     return add_versions(history, new, "npi_id", "inserted_date", "modified_date",
-                        starts=lambda versions: changed_observations(versions, "inserted_date"))
+                        starts=lambda versions: changed_observations(versions, "inserted_date"), unkeyed=new.limit(0))
 
 
 def silver_npi(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:

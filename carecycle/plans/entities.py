@@ -11,6 +11,8 @@ row in table order, NULL lowest); conformed columns are derived afterwards.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,9 +84,9 @@ def current_patients(spark: SparkSession, root: str) -> DataFrame:
     return current_patients_of(patients(spark, root))
 
 
-def patient_history_of(raw: DataFrame) -> DataFrame:
+def patient_history_of(raw: DataFrame, keyed: bool | None = None) -> DataFrame:
     hist = history_from_batches(raw, "PatientKey", "_batch", ["ModifiedDate"],
-                                [*PATIENT_RAW, "datasource"], "_ins", "_mod", "_cur")
+                                [*PATIENT_RAW, "datasource"], "_ins", "_mod", "_cur", keyed)
     # The audit column modifiedDate differs from the source ModifiedDate only
     # in case, so it is named once the source column is gone.
     return conform_patients(hist).select(
@@ -112,7 +114,8 @@ def merge_patient_history(history: DataFrame | None, raw: DataFrame) -> DataFram
     if history is None:
         return patient_history_of(raw)
     return merge_history(history, patient_rows_of_history(history), raw, "PatientKey",
-                         "_batch", patient_history_of).select(*PATIENT_HISTORY)
+                         "_batch", partial(patient_history_of, keyed=True),
+                         partial(patient_history_of, keyed=False)).select(*PATIENT_HISTORY)
 
 
 # -------------------------------------------------------------- encounters
@@ -153,13 +156,13 @@ def clean_current_encounters(spark: SparkSession, root: str) -> DataFrame:
     return current_encounters(spark, root).where(~F.col("is_quarantined"))
 
 
-def encounter_history_of(raw: DataFrame) -> DataFrame:
-    keyed = (raw.withColumnRenamed("EncounterID", "SRC_EncounterID")
-             .withColumn("_key", source_key("SRC_EncounterID"))
-             .withColumn("_batch", F.col("ModifiedDate")))
+def encounter_history_of(raw: DataFrame, keyed: bool | None = None) -> DataFrame:
+    rows = (raw.withColumnRenamed("EncounterID", "SRC_EncounterID")
+            .withColumn("_key", source_key("SRC_EncounterID"))
+            .withColumn("_batch", F.col("ModifiedDate")))
     row = ["SRC_EncounterID" if c == "EncounterID" else c for c in ENCOUNTER_RAW]
-    hist = history_from_batches(keyed, "_key", "_batch", [], row,
-                                "audit_insertdate", "audit_modifieddate")
+    hist = history_from_batches(rows, "_key", "_batch", [], row,
+                                "audit_insertdate", "audit_modifieddate", keyed=keyed)
     return conform_encounters(hist).select(*ENCOUNTER_HISTORY)
 
 
@@ -187,10 +190,11 @@ def merge_encounter_history(history: DataFrame | None, raw: DataFrame) -> DataFr
         return rows.withColumn("_key", source_key("EncounterID")).withColumn(
             "_batch", F.col("ModifiedDate"))
 
-    merged = merge_history(keyed, back, with_key(raw.select(*ENCOUNTER_RAW)), "_key",
-                           "_batch", lambda rows: encounter_history_of(
-                               rows.select(*ENCOUNTER_RAW)).withColumnRenamed("EncounterID",
-                                                                              "_key"))
+    def build(rows: DataFrame, with_keys: bool) -> DataFrame:
+        return encounter_history_of(rows.select(*ENCOUNTER_RAW), with_keys).withColumnRenamed("EncounterID", "_key")
+
+    merged = merge_history(keyed, back, with_key(raw.select(*ENCOUNTER_RAW)), "_key", "_batch",
+                           partial(build, with_keys=True), partial(build, with_keys=False))
     return merged.withColumnRenamed("_key", "EncounterID").select(*ENCOUNTER_HISTORY)
 
 
@@ -273,11 +277,11 @@ def with_fact_keys(df: DataFrame) -> DataFrame:
                            "FK_DeptID": source_key("DeptID")})
 
 
-def transaction_history_of(raw: DataFrame) -> DataFrame:
-    keyed = (raw.withColumn("_key", source_key("SRC_TransactionID"))
-             .withColumn("_batch", F.col("ModifiedDate")))
-    hist = history_from_batches(keyed, "_key", "_batch", [], _TRANSACTION_ROW,
-                                "audit_insertdate", "audit_modifieddate")
+def transaction_history_of(raw: DataFrame, keyed: bool | None = None) -> DataFrame:
+    rows = (raw.withColumn("_key", source_key("SRC_TransactionID"))
+            .withColumn("_batch", F.col("ModifiedDate")))
+    hist = history_from_batches(rows, "_key", "_batch", [], _TRANSACTION_ROW,
+                                "audit_insertdate", "audit_modifieddate", keyed=keyed)
     return conform_transactions(hist).select(*TRANSACTION_HISTORY)
 
 
@@ -304,10 +308,11 @@ def merge_transaction_history(history: DataFrame | None, raw: DataFrame) -> Data
         return rows.withColumn("_key", source_key("SRC_TransactionID")).withColumn(
             "_batch", F.col("ModifiedDate"))
 
-    merged = merge_history(keyed, back, with_key(raw.select(*_TRANSACTION_ROW)),
-                           "_key", "_batch", lambda rows: transaction_history_of(
-                               rows.select(*_TRANSACTION_ROW)).withColumnRenamed(
-                                   "TransactionID", "_key"))
+    def build(rows: DataFrame, with_keys: bool) -> DataFrame:
+        return transaction_history_of(rows.select(*_TRANSACTION_ROW), with_keys).withColumnRenamed("TransactionID", "_key")
+
+    merged = merge_history(keyed, back, with_key(raw.select(*_TRANSACTION_ROW)), "_key", "_batch",
+                           partial(build, with_keys=True), partial(build, with_keys=False))
     return merged.withColumnRenamed("_key", "TransactionID").select(*TRANSACTION_HISTORY)
 
 
@@ -406,9 +411,9 @@ def clean_current_claims(spark: SparkSession, root: str) -> DataFrame:
     return current_claims(spark, root).where(~F.col("is_quarantined"))
 
 
-def claim_history_of(raw: DataFrame) -> DataFrame:
+def claim_history_of(raw: DataFrame, keyed: bool | None = None) -> DataFrame:
     hist = history_from_batches(raw, "ClaimID", "_batch", [], [*_CLAIM_ROW, "datasource"],
-                                "audit_insertdate", "audit_modifieddate")
+                                "audit_insertdate", "audit_modifieddate", keyed=keyed)
     return conform_claims(hist).select(*CLAIM_HISTORY)
 
 
@@ -418,10 +423,10 @@ def merge_claim_history(history: DataFrame | None, raw: DataFrame) -> DataFrame:
     The history keeps typed values, not the landed text, so of two loads that
     hold a claim with the same modification date the later load counts.
     """
-    new = claim_history_of(raw)
     if history is None:
-        return new
-    return add_versions(history, new, "ClaimID", "audit_insertdate", "audit_modifieddate")
+        return claim_history_of(raw)
+    return add_versions(history, claim_history_of(raw, keyed=True), "ClaimID", "audit_insertdate",
+                        "audit_modifieddate", unkeyed=claim_history_of(raw, keyed=False))
 
 
 def current_claim_versions(spark: SparkSession, root: str) -> DataFrame:

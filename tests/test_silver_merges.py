@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from carecycle.plans import codesets, silver
 from carecycle.plans import entities as E
+from carecycle.sources.tables import HISTORY_SCHEMAS
 from conftest import data_dir
 
 
@@ -25,6 +27,17 @@ def test_claims_landed_in_two_months_have_the_history_of_one_load(spark):
     assert _rows(E.merge_claim_history(merged, second)) == expected
 
 
+@pytest.mark.parametrize("name, merge, source", [
+    ("claims", E.merge_claim_history, E.claims), ("encounters", E.merge_encounter_history, E.encounters),
+    ("transactions", E.merge_transaction_history, E.transactions)])
+def test_a_merge_reads_its_source_for_keys_keyed_rows_and_others_only(spark, capsys, name, merge, source):
+    columns = HISTORY_SCHEMAS[name]
+    history = spark.createDataFrame([(None,) * len(spark.createDataFrame([], columns).columns)], columns)
+    merge(history, source(spark, data_dir("sf0.001"))).explain()
+    # The list of keys takes part in two joins; when the plan runs, the second takes it from the first.
+    assert capsys.readouterr().out.count("FileScan parquet") == 4
+
+
 def test_registry_responses_landed_in_parts_have_the_history_of_one_load(spark):
     responses = spark.read.parquet(f"{data_dir('sf0.001')}/npi_responses.parquet")
     lists = F.col("url").contains("city=")

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carecycle.operators.merge import detect_changes, expire_or_insert, scd2_merge, upsert
-from carecycle.operators.versions import history_from_batches, latest_per_key, merge_history
+from carecycle.operators.versions import add_versions, history_from_batches, latest_per_key, merge_history
 
 T1 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 T2 = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
@@ -170,3 +170,19 @@ def test_merge_history_places_a_late_row_in_date_order(spark):
     full = _history(spark, early + [("a", "y", dt.date(2024, 1, 3))])
     assert sorted(map(tuple, merged.select(*full.columns).collect())) == \
         sorted(map(tuple, full.collect()))
+
+
+@pytest.mark.parametrize("apart", [False, True])
+def test_added_versions_replace_those_of_the_same_time(spark, apart):
+    """Also with rows that come twice and rows without a key, given apart or not."""
+    def versions(*rows):
+        return spark.createDataFrame([(k, v, ins, ins, True) for k, v, ins in rows],
+                                     "k string, v string, ins int, mod int, is_current boolean")
+
+    history = versions(("a", "x", 1), ("a", "y", 3), ("c", "x", 1), (None, "lost", 1))
+    keyed, unkeyed = versions(("a", None, 3), ("b", "x", 2)), versions((None, "lost", 1), (None, "new", 2), (None, "new", 2))
+    merged = (add_versions(history, keyed, "k", "ins", "mod", unkeyed=unkeyed) if apart
+              else add_versions(history, keyed.unionByName(unkeyed), "k", "ins", "mod"))
+    assert sorted(map(tuple, merged.collect()), key=str) == sorted([
+        ("a", "x", 1, 3, False), ("a", None, 3, 3, True), ("b", "x", 2, 2, True), ("c", "x", 1, 1, True),
+        (None, "lost", 1, 1, True), (None, "new", 2, 2, True)], key=str)

data_quality_scorecard: grouped values no longer carry the names of their table and column

Symptom: Tasks of data_quality_scorecard keep a row for every distinct value of every column in memory, and those rows spill once a task has more of them than fit.
Evidence: At 0.12 GB of input a task held up to 134 MB. Most of a row was its table name, column name and blank flag, repeated for each of 12.5 million values.
Fix: Values are grouped by a column number. Names are joined to the finished totals, and blanks are told from the value itself after grouping.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1459 -> 824 s, shuffle 1.67 -> 1.44 GB, spill 0.15 -> 0.00 GB, read 1.18 -> 1.18 GB, longest task 77 -> 30 s, peak JVM execution memory of a task 705 -> 604 MB; at 6 GB of input CPU 8837 -> 4721 s, shuffle 7.13 -> 8.58 GB, spill 4.49 -> 0.00 GB, read 7.11 -> 7.11 GB, longest task 110 -> 56 s, peak JVM execution memory of a task 1074 -> 772 MB; with hot keys, at 1 GB of input CPU 1443 -> 1026 s, shuffle 1.63 -> 1.46 GB, spill 0.23 -> 0.00 GB, read 1.18 -> 1.18 GB, longest task 77 -> 38 s, peak JVM execution memory of a task 705 -> 604 MB.

@@ -84,10 +84,12 @@ def data_quality_scorecard(spark: SparkSession, root: str,
                            tables: list[str] | None = None) -> DataFrame:
     """Rows, NULLs, blanks and distinct values of every column of every raw table, as stored.
 
-    Every cell becomes a (table, column, value) row, counted per distinct value
+    Every cell becomes a (column number, value) row, counted per distinct value
     with partial aggregation, then rolled up per column: one scan per table and
     two shuffles in all, however many columns; a hot value only costs one row
-    per task before the shuffle. A digest stands for a long value.
+    per task before the shuffle. Tasks hold a row per distinct value, so it is kept
+    narrow: names are joined to the totals, blanks are told from the value, and
+    a digest stands for a long value that is not blank.
     """
     columns, cells = [], None
     for name in tables or RAW_TABLES:
@@ -95,26 +97,24 @@ def data_quality_scorecard(spark: SparkSession, root: str,
         entries = []
         for field in df.schema.fields:
             is_text = isinstance(field.dataType, StringType)
-            columns.append((name, field.name, is_text))
             value = F.col(f"`{field.name}`").cast("string")
-            entries.append(F.struct(F.lit(field.name).alias("column_name"),
-                                    F.when(F.length(value) > 64, F.sha2(value, 256)).otherwise(value).alias("value"),
-                                    (value.rlike(_BLANK) if is_text else F.lit(False)).alias("blank")))
-        exploded = (df.select(F.explode(F.array(*entries)).alias("c"))
-                    .select(F.lit(name).alias("table_name"), "c.*"))
+            digested = (F.length(value) > 64) & ~value.rlike(_BLANK)
+            entries.append(F.struct(F.lit(len(columns)).alias("number"),
+                                    F.when(digested, F.sha2(value, 256)).otherwise(value).alias("value")))
+            columns.append((len(columns), name, field.name, is_text))
+        exploded = df.select(F.explode(F.array(*entries)).alias("c")).select("c.*")
         cells = exploded if cells is None else cells.unionByName(exploded)
-    per_value = (cells.groupBy("table_name", "column_name", "value")
-                 .agg(F.count(F.lit(1)).alias("n"), F.first("blank").alias("blank")))
-    counts = (per_value.groupBy("table_name", "column_name")
+    per_value = cells.groupBy("number", "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = (per_value.groupBy("number")
               .agg(F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
-                   F.sum(F.when(F.col("blank"), F.col("n"))).alias("blanks"),
+                   F.sum(F.when(F.col("value").rlike(_BLANK), F.col("n"))).alias("blanks"),
                    F.count("value").alias("distinct_values")))
 
     def or_zero(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0)).cast("long")
 
-    listed = spark.createDataFrame(columns, "table_name string, column_name string, is_text boolean")
-    return (listed.join(counts, ["table_name", "column_name"], "left")
+    listed = spark.createDataFrame(columns, "number int, table_name string, column_name string, is_text boolean")
+    return (listed.join(counts, "number", "left")
             .select("table_name", "column_name", or_zero("rows").alias("rows"), or_zero("nulls").alias("nulls"),
                     F.when(F.col("is_text"), or_zero("blanks")).alias("blanks"),
                     or_zero("distinct_values").alias("distinct_values")))

@@ -59,6 +59,21 @@ def test_names_compare_without_case_and_white_space(spark):
     assert [r[0] for r in names.select(identity._fold(names.a) == identity._fold(names.b)).collect()] == [True, False]
 
 
+def test_scorecard_counts_long_and_blank_texts_and_groups_no_names(spark, tmp_path, capsys):
+    """Long texts are told apart, also blank ones; rows may come twice or lack values."""
+    blank, long = " " * 70, "x" * 70
+    rows = [("D1", blank, "a"), ("D1", blank, None), ("D2", blank + " ", "a"), (None, long + "1", ""), (None, long + "2", "\t"),
+            ("D2", None, " A")]
+    spark.createDataFrame(rows, "DeptID string, Name string, datasource string").write.parquet(f"{tmp_path}/departments.parquet")
+    card = quality.data_quality_scorecard(spark, str(tmp_path), ["departments"])
+    assert {tuple(r) for r in card.collect()} == {
+        ("departments", "DeptID", 6, 2, 0, 2), ("departments", "Name", 6, 1, 3, 4), ("departments", "datasource", 6, 1, 2, 4)}
+    capsys.readouterr()
+    card.explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("_name" in line for line in shuffles)
+
+
 def test_scorecard_lists_the_columns_of_an_empty_table(spark, tmp_path):
     spark.createDataFrame([], "DeptID string, Floor int").write.parquet(f"{tmp_path}/departments.parquet")
     got = {tuple(r) for r in quality.data_quality_scorecard(spark, str(tmp_path), ["departments"]).collect()}

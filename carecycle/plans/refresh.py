@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from carecycle.functions.columns import as_date, as_timestamp
 from carecycle.plans import codesets, gold, reports, silver
 from carecycle.plans import entities as E
-from carecycle.session import new_run_dir
+from carecycle.session import new_run_dir, written
 from carecycle.sources import ingest, landing
 from carecycle.sources.storage import TableStore
 from carecycle.sources.tables import RAW_SCHEMAS, read_table
@@ -71,8 +71,8 @@ def refresh(spark: SparkSession, root: str, store: TableStore, run_ts=DEFAULT_RU
         store.publish(skipped, "bronze", "icd_skipped_urls")
 
     def land_npi() -> None:
-        npi_rows = codesets.build_npi_extract(read("npi_responses"), as_date(run_ts))
-        if npi_rows.limit(1).count() > 0:
+        npi_rows = written(codesets.build_npi_extract(read("npi_responses"), as_date(run_ts)), "npi-extract")
+        if not npi_rows.isEmpty():
             store.publish(npi_rows, "bronze", "npi_extract")
 
     loads, *_ = _in_parallel(

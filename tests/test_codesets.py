@@ -306,3 +306,10 @@ def test_a_failed_diagnosis_fetch_stops_no_other_job(spark, tmp_path):
         assert job(spark, root).count() == 0
     summary = codesets.diagnosis_charge_summary(spark, root).first()
     assert (summary.ICDCode, summary.code_description, summary.lines) == ("A1", None, 1)
+
+
+def test_diagnosis_codes_are_parsed_once(spark):
+    """What the load returns is read from the parsed documents, not from the responses again."""
+    responses = spark.read.parquet(f"{data_dir('sf0.001')}/icd_responses.parquet")
+    for result in codesets.build_icd_extract(spark, responses):
+        assert not [f for f in result.inputFiles() if "icd_responses" in f]
